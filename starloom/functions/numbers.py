@@ -35,11 +35,20 @@ def read_number(col: Column, strict: bool = False, what: str = "number") -> Colu
     ).otherwise(value)
 
 
-def read_whole_number(col: Column) -> Column:
-    """Text to int when it is a whole number in range (``'2008.0'`` gives 2008), else NULL."""
+_RANGES = {"int": (_INT_MIN, _INT_MAX), "bigint": (-(2**63), 2**63 - 1)}
+
+
+def read_whole_number(col: Column, to: str = "int") -> Column:
+    """Text to a whole number (``'2008.0'`` gives 2008); NULL if fractional or out of range.
+
+    Plain digit strings are read exactly; text with a fraction or exponent
+    goes through double, so ``to='bigint'`` is exact only below 2**53 there.
+    """
+    low, high = _RANGES[to]
+    digits = col.rlike(r"^[+-]?[0-9]+$")
     value = read_number(col)
-    whole = (value == F.floor(value)) & value.between(_INT_MIN, _INT_MAX)
-    return F.when(whole, value.cast("int"))
+    whole = (value == F.floor(value)) & value.between(low, high)
+    return F.when(digits, col.try_cast(to)).when(whole, value.try_cast(to))
 
 
 def parse_money(col: Column, strict: bool = True) -> Column:

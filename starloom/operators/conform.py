@@ -47,7 +47,8 @@ def conform_column(col: Column, source: T.DataType, target: T.DataType) -> Colum
     text = isinstance(source, T.StringType)
     if isinstance(target, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         if text:
-            return read_whole_number(col).cast(target)
+            wide = "bigint" if isinstance(target, T.LongType) else "int"
+            return read_whole_number(col, wide).cast(target)
         return col.try_cast(target)
     if isinstance(target, (T.DoubleType, T.FloatType)):
         return read_number(col).cast(target) if text else col.try_cast(target)
