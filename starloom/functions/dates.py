@@ -21,7 +21,7 @@ def _shape_of(fmt: str) -> str:
     for run in re.finditer(r"([dMy])\1*|.", fmt):
         token = run.group(0)
         out.append(rf"[0-9]{{{len(token)}}}" if token[0] in "dMy" else re.escape(token))
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"\z"
 
 
 def parse_date(col: Column, formats: Sequence[str] = REGISTRY_DATE_FORMATS) -> Column:

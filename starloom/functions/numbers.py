@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent.  Spark's own cast also accepts words such as ``NaN`` and
 # ``Infinity``; staging must never produce those, so text is checked first.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
@@ -45,7 +45,7 @@ def read_whole_number(col: Column, to: str = "int") -> Column:
     goes through double, so ``to='bigint'`` is exact only below 2**53 there.
     """
     low, high = _RANGES[to]
-    digits = col.rlike(r"^[+-]?[0-9]+$")
+    digits = col.rlike(r"^[+-]?[0-9]+\z")
     value = read_number(col)
     whole = (value == F.floor(value)) & value.between(low, high)
     return F.when(digits, col.try_cast(to)).when(whole, value.try_cast(to))

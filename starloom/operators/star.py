@@ -81,9 +81,13 @@ def build_fact(
     spec: StarSpec,
     keep_unmatched_dates: bool = False,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    lineage: tuple[str, ...] = (),
 ) -> DataFrame:
     """Resolve every dimension key of every staged row; repeated rows stay.
 
+    ``lineage`` columns of the staged rows (such as the source file) are
+    carried after the fact columns, e.g. to partition the stored fact.
+
     Keys match null-safely (NULL equals NULL).  The calendar key is the day's
     position in the calendar, the same id the calendar dimension assigns, so
     it needs no join; rows dated outside the calendar or undated are dropped,
@@ -100,6 +104,7 @@ def build_fact(
         *needed,
         day_number(F.col(cal.date_column), cal.start, cal.end).alias(cal.fact_key),
         *spec.carried,
+        *[c for c in lineage if c not in spec.carried],
     )
     if not keep_unmatched_dates:
         rows = rows.where(F.col(cal.fact_key).isNotNull())
@@ -115,4 +120,4 @@ def build_fact(
             null_safe=True,
             broadcast=d in small,
         )
-    return rows.select(*spec.fact_columns)
+    return rows.select(*spec.fact_columns, *[c for c in lineage if c not in spec.fact_columns])

@@ -458,7 +458,14 @@ def write_star(
     for table in spec.tables[:-1]:
         run(table, lambda t=table: build_dimension(staged, spec, t))
     dims = {t: spark.read.parquet(table_path(target, t)) for t in spec.tables[:-1]}
-    run(spec.fact_table, lambda: build_fact(staged, dims, spec, broadcast_rows=broadcast_rows))
+    lineage = ("src_file",) if "src_file" in staged.columns else ()
+    fact_path = table_path(target, spec.fact_table)
+    fp = fingerprint(upstream, spec.fact_table)
+    if steps is None or not steps.is_done(spec.fact_table, fp):
+        fact = build_fact(staged, dims, spec, broadcast_rows=broadcast_rows, lineage=lineage)
+        replace_table(fact, fact_path, partition_by=list(lineage) or None)
+        if steps is not None:
+            steps.mark(spec.fact_table, fp)
     return table_counts(spark, target, spec.tables)
 
 
@@ -475,7 +482,9 @@ def registry_star(spark: SparkSession, tables_dir: str, target: str | None = Non
 
 
 def read_star(spark: SparkSession, target: str, spec: StarSpec = REGISTRY_STAR) -> dict[str, DataFrame]:
-    return {t: spark.read.parquet(table_path(target, t)) for t in spec.tables}
+    tables = {t: spark.read.parquet(table_path(target, t)) for t in spec.tables[:-1]}
+    tables[spec.fact_table] = read_fact(spark, target, spec)
+    return tables
 
 
 def star_violations(tables: dict[str, DataFrame], spec: StarSpec = REGISTRY_STAR) -> DataFrame:
@@ -538,5 +547,9 @@ def registry_fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     target = scratch_dir(spark, "registry-star")
     registry_star(spark, tables_dir, target)
     staged = read_staging(spark, table_path(target, "stg_reestr"))
-    fact = spark.read.parquet(table_path(target, REGISTRY_STAR.fact_table))
-    return fact_reconciliation(staged, fact)
+    return fact_reconciliation(staged, read_fact(spark, target))
+
+
+def read_fact(spark: SparkSession, target: str, spec: StarSpec = REGISTRY_STAR) -> DataFrame:
+    """The stored fact's columns, without its source-file partition column."""
+    return spark.read.parquet(table_path(target, spec.fact_table)).select(*spec.fact_columns)

@@ -7,6 +7,7 @@ executor can reach, so a lost executor never loses work another task needs.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # Local mode runs every executor on this machine, so a folder here is
+        # shared by all of them; a cluster must name its shared folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor shares"
     )
