@@ -38,7 +38,7 @@ def file_cutoffs(
     ranged = counts.withColumn("_sl_upto", upto).withColumn(
         "_sl_before", F.col("_sl_upto") - F.col("_sl_c")
     )
-    boundary = ranged.where((F.col("_sl_before") < n) & (F.col("_sl_upto") > n)).select(
+    boundary = ranged.where((F.col("_sl_before") < n) & (F.col("_sl_upto") >= n)).select(
         "_sl_f", "_sl_b", (F.lit(n) - F.col("_sl_before")).alias("_sl_quota")
     )
     ranked = keys.join(boundary, ["_sl_f", "_sl_b"]).withColumn(
