@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.operators.head import head_per_file
 from starloom.operators.keys import DEFAULT_BROADCAST_ROWS, assign_ids
 from starloom.operators.profiling import repeated_lines
-from starloom.operators.star import StarSpec, build_fact
+from starloom.operators.star import StarSpec, build_calendar, build_fact
 from starloom.plans.registry import (
     DEFAULT_ROW_CAP,
     REGISTRY_COLUMNS,
@@ -209,34 +209,39 @@ def merge_into_star(
     target: str,
     spec: StarSpec = REGISTRY_STAR,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    partition_col: str = "src_file",
 ) -> DataFrame:
-    """Merge staged rows of newly arrived files into the star stored under ``target``.
+    """Merge newly staged rows into the star stored under ``target``, creating it if absent.
 
     Each dimension gains only the tuples it lacks (null-safe, exact), with
     ids continuing densely after its current maximum; existing members keep
-    their ids.  The fact is stored partitioned by source file and the new
-    files' partitions are replaced, so merging the same file again changes
-    nothing.  Returns one row per table with its count after the merge.
+    their ids.  The fact is stored partitioned by ``partition_col`` (the
+    source file, or a stream's batch id) and the partitions present in the
+    new rows are replaced, so merging the same input again changes nothing.
+    Returns one row per table with its count after the merge.
     """
     spark = staged_new.sparkSession
+    calendar_path = table_path(target, spec.calendar.table)
+    if not path_exists(spark, calendar_path):
+        replace_table(build_calendar(spark, spec), calendar_path)
     for d in spec.dimensions:
         path = table_path(target, d.table)
-        existing = spark.read.parquet(path)
-        members = existing.select(*[F.col(c).alias(f"_sl_e_{c}") for c in d.columns])
-        fresh = (
-            staged_new.select(*d.columns)
-            .distinct()
-            .join(members, _null_safe_match(d.columns, "_sl_e_"), "left_anti")
-        )
-        top = existing.agg(F.max(spec.id_col)).first()[0] or 0
+        candidates = staged_new.select(*d.columns).distinct()
+        if path_exists(spark, path):
+            existing = spark.read.parquet(path)
+            members = existing.select(*[F.col(c).alias(f"_sl_e_{c}") for c in d.columns])
+            fresh = candidates.join(members, _null_safe_match(d.columns, "_sl_e_"), "left_anti")
+            top = existing.agg(F.max(spec.id_col)).first()[0] or 0
+        else:
+            fresh, top = candidates, 0
         added = assign_ids(fresh, id_col=spec.id_col, start=top + 1, unique=True)
         added.write.mode("append").parquet(path)
     dims = {t: spark.read.parquet(table_path(target, t)) for t in spec.tables[:-1]}
-    fact = build_fact(staged_new, dims, spec, broadcast_rows=broadcast_rows, lineage=("src_file",))
+    fact = build_fact(staged_new, dims, spec, broadcast_rows=broadcast_rows, lineage=(partition_col,))
     (
         fact.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("src_file")
+        .partitionBy(partition_col)
         .parquet(table_path(target, spec.fact_table))
     )
     return table_counts(spark, target, spec.tables)
