@@ -64,3 +64,59 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(
         *[conform_column(F.col(f.name), types[f.name], f.dataType).alias(f.name) for f in schema]
     )
+
+
+def drop_null_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows whose lookup columns are all non-NULL."""
+    cond = None
+    for c in columns:
+        term = F.col(c).isNotNull()
+        cond = term if cond is None else cond & term
+    return df.where(cond) if cond is not None else df
+
+
+def union_sources(frames: Sequence[DataFrame]) -> DataFrame:
+    """Bag union by column name; a column some inputs lack is NULL for their rows."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
+def _text_columns(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
+    if columns is not None:
+        return list(columns)
+    return [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+
+
+def replace_cells(
+    df: DataFrame, mapping: Mapping[str, str], columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Replace cells that equal a key of ``mapping`` exactly (``'.0'`` but not ``'12.0'``)."""
+    from starloom.functions.text import replace_whole_cell
+
+    targets = set(_text_columns(df, columns))
+
+    def fixed(c: str) -> Column:
+        col = F.col(c)
+        for old, new in mapping.items():
+            col = replace_whole_cell(col, old, new)
+        return col.alias(c)
+
+    return df.select(*[fixed(c) if c in targets else F.col(c) for c in df.columns])
+
+
+def strip_apostrophes(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Delete every apostrophe from the text columns (all of them by default)."""
+    targets = set(_text_columns(df, columns))
+    return df.select(
+        *[F.translate(F.col(c), "'", "").alias(c) if c in targets else F.col(c) for c in df.columns]
+    )
+
+
+def normalize_decimal_comma(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Turn every comma into a dot in the text columns, free text included."""
+    targets = set(_text_columns(df, columns))
+    return df.select(
+        *[F.translate(F.col(c), ",", ".").alias(c) if c in targets else F.col(c) for c in df.columns]
+    )

@@ -48,21 +48,44 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(anchor).where(F.col("src") != F.col("dst")).distinct()
 
 
+def _edge_digest(edges: DataFrame) -> tuple:
+    """Order-independent digest of an edge set: row count and summed row hashes."""
+    row = edges.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return row["n"], row["h"]
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Exact end test: every node has at most one pointer and no pointer target points on.
+
+    Then the edges are disjoint stars, each star one whole component, since
+    the rounds never change which nodes are connected.
+    """
+    targets = edges.select(F.col("dst").alias("src")).distinct()
+    chained = edges.join(targets, "src", "left_semi").limit(1).count()
+    forked = edges.groupBy("src").count().where(F.col("count") > 1).limit(1).count()
+    return chained == 0 and forked == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``node, component`` for every node of the edge list ``src, dst``.
 
     ``component`` is the smallest node of the node's connected component by
-    the column type's ordering.  Fails if the rounds have not converged after
-    ``max_rounds``.
+    the column type's ordering.  A round that leaves the edge set's digest
+    unchanged ends the loop once the exact star test passes.  Fails if the
+    rounds have not converged after ``max_rounds``.
     """
     checkpoint_root(edges.sparkSession)
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     current = current.checkpoint(eager=True)
+    digest = _edge_digest(current)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        nxt_digest = _edge_digest(nxt)
+        current, unchanged, digest = nxt, nxt_digest == digest, nxt_digest
+        if unchanged and _is_star_forest(current):
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
@@ -71,5 +94,5 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     ).distinct()
     pointers = current.groupBy("src").agg(F.min("dst").alias("component"))
     return nodes.join(pointers, nodes["node"] == pointers["src"], "left").select(
-        "node", F.coalesce(F.col("component"), F.col("node")).alias("component")
-    ).select("node", F.least(F.col("node"), F.col("component")).alias("component"))
+        "node", F.least(F.col("node"), F.coalesce(F.col("component"), F.col("node"))).alias("component")
+    )

@@ -200,3 +200,27 @@ def lookup_date_text_key(
     return df.join(F.broadcast(keyed), F.col(text_col) == F.col("_sl_date_key"), "inner").drop(
         "_sl_date_key"
     )
+
+
+def lookup_date_key(
+    df: DataFrame,
+    calendar: DataFrame,
+    date_col: str,
+    as_: str,
+    id_col: str = "id",
+    parts: tuple[str, str, str] = ("year", "month", "day"),
+    how: str = "inner",
+) -> DataFrame:
+    """Match a date column to a calendar dimension by year, month and day.
+
+    Works for any calendar table; calendars built by ``calendar_dimension``
+    can skip the join with ``functions.day_number``.  The calendar is
+    broadcast: it has one row per day of a fixed range, a size known before
+    the job runs.  NULL or out-of-range dates find no day.
+    """
+    year, month, day = parts
+    keyed = calendar.select(
+        F.col(id_col).alias(as_),
+        F.make_date(F.col(year), F.col(month), F.col(day)).alias("_sl_cal_day"),
+    )
+    return df.join(F.broadcast(keyed), F.col(date_col) == F.col("_sl_cal_day"), how).drop("_sl_cal_day")

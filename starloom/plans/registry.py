@@ -26,9 +26,9 @@ from starloom.operators.checks import (
     primary_key_violations,
     unique_member_violations,
 )
-from starloom.operators.dimensions import composite_dimension, folded_dimension
+from starloom.operators.dimensions import composite_dimension, distinct_tuples, folded_dimension
 from starloom.operators.head import head_per_file
-from starloom.operators.keys import DEFAULT_BROADCAST_ROWS
+from starloom.operators.keys import DEFAULT_BROADCAST_ROWS, assign_ids
 from starloom.operators.star import (
     CalendarSpec,
     DimensionSpec,
@@ -417,10 +417,16 @@ def registry_fact(
     keep_unmatched_dates: bool = False,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """The fact table: eleven keys per staged registration dated inside the calendar."""
-    staged = materialized_staging(spark, tables_dir)
-    dims = build_dimensions(staged, REGISTRY_STAR)
-    return build_fact(staged, dims, REGISTRY_STAR, keep_unmatched_dates, broadcast_rows)
+    """The fact table: eleven keys per staged registration dated inside the calendar.
+
+    The star is written first (dimensions before the fact), so each
+    dimension is computed once and the fact's joins see the written sizes.
+    """
+    target = scratch_dir(spark, "registry-fact")
+    staging, _ = write_staging(read_registry_sources(spark, tables_dir), target)
+    write_star(read_staging(spark, staging), target, broadcast_rows=broadcast_rows,
+               keep_unmatched_dates=keep_unmatched_dates)
+    return read_fact(spark, target)
 
 
 def registry_fact_keep_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,6 +441,7 @@ def write_star(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     steps: StepLog | None = None,
     upstream: str = "",
+    keep_unmatched_dates: bool = False,
 ) -> DataFrame:
     """Build and write every dimension, then the fact, under ``target``.
 
@@ -455,14 +462,26 @@ def write_star(
         if steps is not None:
             steps.mark(table, fp)
 
+    def members_then_ids(table: str) -> DataFrame:
+        # Distinct members are written once, so the size check and the
+        # numbering read a small stored table instead of rescanning staging.
+        if table == spec.calendar.table:
+            return build_dimension(staged, spec, table)
+        cols = spec.dimension(table).columns
+        members = table_path(target, f"_members/{table}")
+        replace_table(distinct_tuples(staged, cols), members)
+        return assign_ids(spark.read.parquet(members), id_col=spec.id_col, unique=True)
+
     for table in spec.tables[:-1]:
-        run(table, lambda t=table: build_dimension(staged, spec, t))
+        run(table, lambda t=table: members_then_ids(t))
     dims = {t: spark.read.parquet(table_path(target, t)) for t in spec.tables[:-1]}
     lineage = ("src_file",) if "src_file" in staged.columns else ()
     fact_path = table_path(target, spec.fact_table)
     fp = fingerprint(upstream, spec.fact_table)
     if steps is None or not steps.is_done(spec.fact_table, fp):
-        fact = build_fact(staged, dims, spec, broadcast_rows=broadcast_rows, lineage=lineage)
+        fact = build_fact(
+            staged, dims, spec, keep_unmatched_dates, broadcast_rows=broadcast_rows, lineage=lineage
+        )
         replace_table(fact, fact_path, partition_by=list(lineage) or None)
         if steps is not None:
             steps.mark(spec.fact_table, fp)

@@ -130,3 +130,11 @@ def read_binary_files(spark: SparkSession, path: str, glob: str = "*.zip") -> Da
         .option("recursiveFileLookup", "true")
         .load(path)
     )
+
+
+def read_zipped_csv(
+    spark: SparkSession, path: str, columns: Sequence[str], sep: str = ";", glob: str = "*.zip"
+) -> tuple[DataFrame, DataFrame]:
+    """(records, quarantine) of every ZIP archive under ``path``; see ``decode_zipped_csv``."""
+    decoded = decode_zipped_csv(read_binary_files(spark, path, glob), columns, sep)
+    return split_archive_records(decoded)

@@ -140,3 +140,27 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def row_count(spark: SparkSession, path: str) -> int:
     """Rows of a stored table; Parquet answers from its footers."""
     return spark.read.parquet(path).count()
+
+
+def rebuild_table(
+    df: DataFrame,
+    path: str,
+    schema: T.StructType,
+    not_null: Sequence[str] = (),
+    max_lengths: dict[str, int] | None = None,
+) -> None:
+    """Replace a declared table: conform rows to ``schema``, check its rules, then write.
+
+    The declared NOT NULL and length rules are checked before anything is
+    written, so a violating load fails without touching the stored table.
+    """
+    from starloom.operators.checks import check_columns
+    from starloom.operators.conform import conform
+
+    rows = conform(df, schema)
+    if not_null or max_lengths:
+        problems = check_columns(rows, path, not_null, max_lengths).collect()
+        if problems:
+            found = ", ".join(f"{r.column_name} {r.rule} x{r.bad_rows}" for r in problems)
+            raise ValueError(f"rows break the declared rules of {path}: {found}")
+    replace_table(rows, path)
