@@ -11,9 +11,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Cells that pandas' CSV reader treats as missing by default; the original
-# loaders relied on that, so staging maps these exact whole-cell spellings
-# (case as written) to NULL.
+# Whole-cell spellings that mean "missing" in exported CSV files (the
+# default missing-value list of pandas' CSV reader); staging maps exactly
+# these, case as written, to NULL.
 MISSING_TOKENS: tuple[str, ...] = (
     "",
     "N/A",
@@ -63,7 +63,7 @@ def registry_text_fix(col: Column) -> Column:
     A cell that is exactly ``.0`` becomes empty (``12.0`` is untouched), then
     apostrophes are deleted, then every comma becomes a dot, so decimal
     commas such as ``1285,5`` read as numbers.  Free text gets the same
-    treatment, as in the original loader.  NULL stays NULL.
+    treatment.  NULL stays NULL.
     """
     return swap_char(delete_chars(replace_whole_cell(col, ".0", ""), "'"), ",", ".")
 

@@ -46,6 +46,7 @@ def assign_ids(
     unique: bool = False,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     small_rows: int = DEFAULT_SMALL_ROWS,
+    rows: int | None = None,
 ) -> DataFrame:
     """Prepend ``id_col`` numbering the rows ``start, start+1, ...`` with no gaps.
 
@@ -63,18 +64,22 @@ def assign_ids(
 
     Inputs proven to hold at most ``small_rows`` rows skip all of that: one
     ordered window numbers them in a single task, which is deterministic
-    because the order is total (ties are exact copies).
+    because the order is total (ties are exact copies).  ``rows``, when the
+    caller already knows the row count, replaces that check.
     """
     columns = df.columns
     order = list(order_by) if order_by is not None else list(columns)
     sort_cols = order + [c for c in columns if c not in order]
-    if small_rows and df.limit(small_rows + 1).count() <= small_rows:
+    small = rows <= small_rows if rows is not None else (
+        small_rows and df.limit(small_rows + 1).count() <= small_rows
+    )
+    if small:
         number = F.row_number().over(Window.orderBy(*nulls_first(sort_cols)))
         return df.select((number + F.lit(start - 1)).cast("long").alias(id_col), *columns)
     checkpoint_root(df.sparkSession)
 
-    rows = df if unique else df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_N))
-    ordered = rows.orderBy(*nulls_first(sort_cols)).checkpoint(eager=True)
+    grouped = df if unique else df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_N))
+    ordered = grouped.orderBy(*nulls_first(sort_cols)).checkpoint(eager=True)
     placed = ordered.withColumn(_P, F.spark_partition_id()).withColumn(
         _M, F.monotonically_increasing_id()
     )

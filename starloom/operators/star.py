@@ -82,6 +82,7 @@ def build_fact(
     keep_unmatched_dates: bool = False,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     lineage: tuple[str, ...] = (),
+    dim_rows: dict[str, int] | None = None,
 ) -> DataFrame:
     """Resolve every dimension key of every staged row; repeated rows stay.
 
@@ -93,6 +94,7 @@ def build_fact(
     it needs no join; rows dated outside the calendar or undated are dropped,
     or kept with a NULL date key when ``keep_unmatched_dates``.
 
+    ``dim_rows`` gives known dimension sizes, saving the row-count checks.
     Dimensions that pass a row-count check are broadcast and joined first, in
     one pipelined stage, which also narrows the rows; larger dimensions (the
     ones that grow with the data) follow as shuffle joins, where adaptive
@@ -108,7 +110,12 @@ def build_fact(
     )
     if not keep_unmatched_dates:
         rows = rows.where(F.col(cal.fact_key).isNotNull())
-    small = [d for d in spec.dimensions if fits_broadcast(dims[d.table], broadcast_rows)]
+    def fits(table: str) -> bool:
+        if dim_rows is not None and table in dim_rows:
+            return dim_rows[table] <= broadcast_rows
+        return fits_broadcast(dims[table], broadcast_rows)
+
+    small = [d for d in spec.dimensions if fits(d.table)]
     large = [d for d in spec.dimensions if d not in small]
     for d in small + large:
         rows = lookup_key(
@@ -121,3 +128,27 @@ def build_fact(
             broadcast=d in small,
         )
     return rows.select(*spec.fact_columns, *[c for c in lineage if c not in spec.fact_columns])
+
+
+def all_members(staged: DataFrame, spec: StarSpec, tag: str = "_sl_dim") -> DataFrame:
+    """Distinct members of every dimension in one job, tagged with the dimension's table.
+
+    One union of per-dimension distinct projections: each branch reads only
+    its own columns and collapses copies map-side, and the whole set is
+    produced by a single job instead of one job per dimension.
+    """
+    key_cols = []
+    for d in spec.dimensions:
+        key_cols += [c for c in d.columns if c not in key_cols]
+    types = {f.name: f.dataType for f in staged.schema}
+    branches = [
+        staged.select(*d.columns).distinct().select(
+            F.lit(d.table).alias(tag),
+            *[F.col(c) if c in d.columns else F.lit(None).cast(types[c]).alias(c) for c in key_cols],
+        )
+        for d in spec.dimensions
+    ]
+    out = branches[0]
+    for b in branches[1:]:
+        out = out.unionByName(b)
+    return out

@@ -37,6 +37,7 @@ from starloom.operators.star import (
     build_dimension,
     build_dimensions,
     build_fact,
+    all_members,
 )
 from starloom.plans.runs import StepLog, fingerprint
 from starloom.session import scratch_dir, spread
@@ -212,8 +213,8 @@ def _typed_expr(name: str, col: F.Column) -> F.Column:
 def staged_registry_rows(raw: DataFrame, n: int = DEFAULT_ROW_CAP) -> DataFrame:
     """Capped, cleaned and typed rows, keeping ``src_file`` and ``src_line``.
 
-    The cap keeps ``10 * (n // 10)`` rows per file, the way the original
-    loader read ten chunks of ``n // 10`` rows.
+    The cap keeps ``10 * (n // 10)`` rows per file: ten chunks of
+    ``n // 10`` rows each.
     """
     capped = spread(head_per_file(raw, 10 * (n // 10)), raw)
     return type_registry_cells(clean_registry_cells(capped))
@@ -462,30 +463,45 @@ def write_star(
         if steps is not None:
             steps.mark(table, fp)
 
-    def members_then_ids(table: str) -> DataFrame:
-        # Distinct members are written once, so the size check and the
-        # numbering read a small stored table instead of rescanning staging.
+    # Distinct members of all dimensions are written once, in one job, and
+    # their sizes read from that small table; each dimension then costs one
+    # numbering job, and the fact needs no size checks.
+    members_path = table_path(target, "_members")
+    members_fp = fingerprint(upstream, "_members")
+    if steps is None or not steps.is_done("_members", members_fp):
+        replace_table(all_members(staged, spec), members_path, partition_by=["_sl_dim"])
+        if steps is not None:
+            steps.mark("_members", members_fp)
+    members = spark.read.parquet(members_path)
+    sizes = {r["_sl_dim"]: r["count"] for r in members.groupBy("_sl_dim").count().collect()}
+    sizes[spec.calendar.table] = (spec.calendar.end - spec.calendar.start).days + 1
+
+    def numbered(table: str) -> DataFrame:
         if table == spec.calendar.table:
             return build_dimension(staged, spec, table)
         cols = spec.dimension(table).columns
-        members = table_path(target, f"_members/{table}")
-        replace_table(distinct_tuples(staged, cols), members)
-        return assign_ids(spark.read.parquet(members), id_col=spec.id_col, unique=True)
+        rows = members.where(F.col("_sl_dim") == table).select(*cols)
+        return assign_ids(rows, id_col=spec.id_col, unique=True, rows=sizes.get(table, 0))
 
     for table in spec.tables[:-1]:
-        run(table, lambda t=table: members_then_ids(t))
+        run(table, lambda t=table: numbered(t))
     dims = {t: spark.read.parquet(table_path(target, t)) for t in spec.tables[:-1]}
     lineage = ("src_file",) if "src_file" in staged.columns else ()
     fact_path = table_path(target, spec.fact_table)
     fp = fingerprint(upstream, spec.fact_table)
     if steps is None or not steps.is_done(spec.fact_table, fp):
         fact = build_fact(
-            staged, dims, spec, keep_unmatched_dates, broadcast_rows=broadcast_rows, lineage=lineage
+            staged, dims, spec, keep_unmatched_dates, broadcast_rows=broadcast_rows, lineage=lineage,
+            dim_rows=sizes,
         )
         replace_table(fact, fact_path, partition_by=list(lineage) or None)
         if steps is not None:
             steps.mark(spec.fact_table, fp)
-    return table_counts(spark, target, spec.tables)
+    counts = {t: sizes.get(t, 0) for t in spec.tables[:-1]}
+    counts[spec.fact_table] = row_count(spark, fact_path)
+    return spark.createDataFrame(
+        [(t, counts[t]) for t in spec.tables], "table_name string, row_count bigint"
+    )
 
 
 def table_counts(spark: SparkSession, target: str, tables) -> DataFrame:
