@@ -64,10 +64,15 @@ def head_per_file(
 
     Line numbers are unique within a file.  No task ever sees a whole file:
     the cut is located on line numbers alone (``file_cutoffs``) and the rows
-    then pass one join against a table with one row per file.
+    then pass one join against a table with one row per file.  A first,
+    cheap aggregation over the file column alone tells whether any file is
+    longer than ``n``; if none is, the rows pass through untouched.
     """
     if n <= 0:
         return df.limit(0)
+    long_files = df.groupBy(file_col).count().where(F.col("count") > n)
+    if long_files.limit(1).count() == 0:
+        return df
     cuts = file_cutoffs(df, n, file_col, line_col, bucket)
     return df.join(cuts, F.col(file_col) == F.col("_sl_f")).where(
         F.col(line_col) <= F.col("_sl_cut")

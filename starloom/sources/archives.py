@@ -104,9 +104,14 @@ def decode_zipped_csv(
     only on quarantine rows.  A record from an archive that fails part-way
     is dropped by ``split_archive_records``.
     """
+    from starloom.session import spread
+
     schema = archive_record_schema(columns)
     decode = _decode_archives(list(columns), sep, batch_rows)
-    return archives.select("path", "content").mapInPandas(decode, schema)
+    # Few archives may arrive in one input partition; spread them so each
+    # decodes in its own task.
+    rows = archives.select("path", "content")
+    return spread(rows).mapInPandas(decode, schema)
 
 
 def split_archive_records(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
