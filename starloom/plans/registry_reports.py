@@ -159,3 +159,53 @@ def dimension_size_estimates(staged: DataFrame, rsd: float = APPROX_RSD) -> Data
 def approx_dimension_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate member counts of the ten registry dimensions without distinct counting."""
     return dimension_size_estimates(staged_registry_rows(read_registry_sources(spark, tables_dir)))
+
+
+VEHICLE_DATA = ("CAPACITY", "OWN_WEIGHT", "TOTAL_WEIGHT", "MAKE_YEAR")
+
+
+def vin_data_conflicts(staged: DataFrame) -> DataFrame:
+    """VINs registered with more than one set of technical data.
+
+    Each distinct (capacity, weights, make year) set of one VIN becomes its
+    own vehicle member, so these VINs split into several members.  Sets are
+    compared with NULL equal to NULL.  Copies collapse first, so a VIN
+    registered on many rows costs one row per distinct set.
+    """
+    variants = (
+        staged.where(F.col("VIN").isNotNull())
+        .groupBy("VIN", *VEHICLE_DATA)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        variants.groupBy("VIN")
+        .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("registrations"))
+        .where(F.col("variants") > 1)
+    )
+
+
+def registry_vin_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """VINs whose technical data differs between their registrations."""
+    raw = read_registry_sources(spark, tables_dir, ("registrations",))
+    return vin_data_conflicts(staged_registry_rows(raw))
+
+
+def plate_reissues(staged: DataFrame) -> DataFrame:
+    """Plates issued to more than one VIN, with the first and last registration date."""
+    pairs = staged.where(F.col("VIN").isNotNull() & F.col("N_REG_NEW").isNotNull())
+    return (
+        pairs.groupBy("N_REG_NEW")
+        .agg(
+            F.count_distinct("VIN").alias("vins"),
+            F.count(F.lit(1)).alias("registrations"),
+            F.min("D_REG").alias("first_date"),
+            F.max("D_REG").alias("last_date"),
+        )
+        .where(F.col("vins") > 1)
+    )
+
+
+def registry_plate_reissues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plate numbers issued to more than one vehicle."""
+    raw = read_registry_sources(spark, tables_dir, ("registrations",))
+    return plate_reissues(staged_registry_rows(raw))

@@ -277,3 +277,17 @@ SELECT VIN, count(*) AS registrations, min(D_REG) AS first_date, max(D_REG) AS l
   count(DISTINCT N_REG_NEW) AS plates, count(DISTINCT DEP_CODE) AS departments
 FROM staged WHERE VIN IS NOT NULL
 GROUP BY VIN"""
+
+REGISTRY_VIN_CONFLICTS_SQL = f"""WITH {REGISTRY_STAGED_CTES},
+variants AS (
+  SELECT VIN, CAPACITY, OWN_WEIGHT, TOTAL_WEIGHT, MAKE_YEAR, count(*) AS n FROM staged
+  WHERE VIN IS NOT NULL GROUP BY ALL
+)
+SELECT VIN, count(*) AS variants, sum(n) AS registrations FROM variants
+GROUP BY VIN HAVING count(*) > 1"""
+
+REGISTRY_PLATE_REISSUES_SQL = f"""WITH {REGISTRY_STAGED_CTES}
+SELECT N_REG_NEW, count(DISTINCT VIN) AS vins, count(*) AS registrations,
+  min(D_REG) AS first_date, max(D_REG) AS last_date
+FROM staged WHERE VIN IS NOT NULL AND N_REG_NEW IS NOT NULL
+GROUP BY N_REG_NEW HAVING count(DISTINCT VIN) > 1"""

@@ -78,3 +78,27 @@ def listings_csv_round_trip(
     target = target or scratch_dir(spark, "listings-csv")
     back = csv_round_trip(read_listings(spark, tables_dir), table_path(target, "listings_wide"))
     return back.select(*ROUND_TRIP_COLUMNS)
+
+
+def occupancy_by_month(calendar: DataFrame) -> DataFrame:
+    """Per listing and month: calendar days, days not available, and their share.
+
+    A day is not available unless its availability is exactly 't' (NULL
+    counts as not available); repeated days count as many times as they
+    appear.  Undated rows are left out.
+    """
+    days = calendar.where(F.col("date").isNotNull()).select(
+        "listing_id",
+        F.substring("date", 1, 7).alias("month"),
+        (~F.col("available").eqNullSafe("t")).cast("long").alias("_sl_busy"),
+    )
+    return (
+        days.groupBy("listing_id", "month")
+        .agg(F.count(F.lit(1)).alias("days"), F.sum("_sl_busy").alias("unavailable_days"))
+        .withColumn("unavailable_share", F.col("unavailable_days") / F.col("days"))
+    )
+
+
+def rental_calendar_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share of days each listing is not available."""
+    return occupancy_by_month(read_calendar(spark, tables_dir))

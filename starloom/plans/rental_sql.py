@@ -240,3 +240,8 @@ LISTINGS_CSV_ROUND_TRIP_SQL = f"""SELECT id, host_id, {_tok("name")} AS name, {_
   {_tok("host_about")} AS host_about, {_tok("host_location")} AS host_location,
   {_tok("host_response_rate")} AS host_response_rate, {_tok("price")} AS price, latitude
 FROM listings_wide"""
+
+RENTAL_CALENDAR_OCCUPANCY_SQL = """SELECT listing_id, substr(date, 1, 7) AS month, count(*) AS days,
+  count(*) FILTER (WHERE available IS DISTINCT FROM 't') AS unavailable_days,
+  count(*) FILTER (WHERE available IS DISTINCT FROM 't') / count(*) AS unavailable_share
+FROM calendar_days WHERE date IS NOT NULL GROUP BY ALL"""
