@@ -136,24 +136,26 @@ def vehicle_identity_components(spark: SparkSession, tables_dir: str) -> DataFra
 def dimension_size_estimates(staged: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Estimated member count of every registry dimension in one pass, by HyperLogLog++.
 
-    A dimension's member is its tuple with NULL as a value; the tuple is
-    wrapped in a struct, which is never NULL itself, so NULL members count.
+    Each staged row contributes one tuple per dimension, tagged with the
+    dimension; one grouped sketch then estimates every dimension at once.
+    Tuples are structs over all key columns (NULL outside the dimension's
+    own), so they share one type; a struct is never NULL itself, so NULL
+    members count.
     """
-    sketches = staged.agg(
-        *[
-            F.approx_count_distinct(F.struct(*d.columns), rsd).alias(d.table)
-            for d in REGISTRY_STAR.dimensions
-        ]
-    )
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(d.table).alias("dimension"), F.col(d.table).cast("long").alias("approx_members"))
-                for d in REGISTRY_STAR.dimensions
-            ]
+    key_cols: list[str] = []
+    for d in REGISTRY_STAR.dimensions:
+        key_cols += [c for c in d.columns if c not in key_cols]
+    types = {f.name: f.dataType for f in staged.schema}
+    tagged = None
+    for d in REGISTRY_STAR.dimensions:
+        member = F.struct(
+            *[F.col(c) if c in d.columns else F.lit(None).cast(types[c]).alias(c) for c in key_cols]
         )
+        part = staged.select(F.lit(d.table).alias("dimension"), member.alias("_sl_member"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return tagged.groupBy("dimension").agg(
+        F.approx_count_distinct("_sl_member", rsd).cast("long").alias("approx_members")
     )
-    return sketches.select(stacked.alias("_sl_s")).select("_sl_s.*")
 
 
 def approx_dimension_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
