@@ -48,14 +48,24 @@ def read_csv(
     schema: T.StructType | None = None,
     sep: str = ",",
     missing_tokens: Iterable[str] | None = MISSING_TOKENS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read headered delimited text as strings, map missing tokens to NULL, then type.
 
     Every cell is read as text first, so tokens such as ``N/A`` are seen
     before any conversion; with ``schema`` the columns are then converted to
     the declared types by name.  Columns the header lacks are an error.
+
+    ``multi_line`` keeps quoted line breaks inside one record, but then a
+    file is read by a single task; files known to hold no line breaks inside
+    fields can pass ``False`` so large files split across tasks.
     """
-    raw = spark.read.options(**_READ_OPTIONS).option("sep", sep).csv(path)
+    raw = (
+        spark.read.options(**_READ_OPTIONS)
+        .option("multiLine", str(multi_line).lower())
+        .option("sep", sep)
+        .csv(path)
+    )
     names = raw.columns
     if schema is not None:
         require_columns_names(names, [f.name for f in schema])
@@ -90,6 +100,7 @@ def read_delimited_layouts(
     layouts: Sequence[str | Sequence[str]],
     sep: str = ";",
     missing_tokens: Iterable[str] | None = ("",),
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read files whose headers differ and align them by column name.
 
@@ -98,7 +109,10 @@ def read_delimited_layouts(
     align columns by position; the results are unioned by name with NULL for
     a column a layout lacks.
     """
-    frames = [read_csv(spark, paths, sep=sep, missing_tokens=missing_tokens) for paths in layouts]
+    frames = [
+        read_csv(spark, paths, sep=sep, missing_tokens=missing_tokens, multi_line=multi_line)
+        for paths in layouts
+    ]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
