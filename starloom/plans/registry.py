@@ -39,7 +39,7 @@ from starloom.operators.star import (
     build_fact,
     all_members,
 )
-from starloom.plans.runs import StepLog, fingerprint
+from starloom.plans.runs import StepLog, fingerprint, run_concurrently
 from starloom.session import scratch_dir, spread
 from starloom.sources.tables import read_table, replace_table, row_count, table_path
 
@@ -455,14 +455,6 @@ def write_star(
     """
     spark = staged.sparkSession
 
-    def run(table: str, build) -> None:
-        fp = fingerprint(upstream, table)
-        if steps is not None and steps.is_done(table, fp):
-            return
-        replace_table(build(), table_path(target, table))
-        if steps is not None:
-            steps.mark(table, fp)
-
     # Distinct members of all dimensions are written once, in one job, and
     # their sizes read from that small table; each dimension then costs one
     # numbering job, and the fact needs no size checks.
@@ -483,8 +475,18 @@ def write_star(
         rows = members.where(F.col("_sl_dim") == table).select(*cols)
         return assign_ids(rows, id_col=spec.id_col, unique=True, rows=sizes.get(table, 0))
 
-    for table in spec.tables[:-1]:
-        run(table, lambda t=table: numbered(t))
+    # Dimensions are independent of each other: write them concurrently,
+    # then log them one by one (the log is a single folder).
+    pending = [
+        t for t in spec.tables[:-1]
+        if steps is None or not steps.is_done(t, fingerprint(upstream, t))
+    ]
+    run_concurrently(
+        [lambda t=t: replace_table(numbered(t), table_path(target, t)) for t in pending]
+    )
+    if steps is not None:
+        for t in pending:
+            steps.mark(t, fingerprint(upstream, t))
     dims = {t: spark.read.parquet(table_path(target, t)) for t in spec.tables[:-1]}
     lineage = ("src_file",) if "src_file" in staged.columns else ()
     fact_path = table_path(target, spec.fact_table)

@@ -33,6 +33,7 @@ from starloom.operators.checks import (
 from starloom.operators.conform import project
 from starloom.operators.dimensions import calendar_dimension, lookup_dimension, row_dimension
 from starloom.operators.keys import lookup_date_text_key, lookup_key
+from starloom.plans.runs import run_concurrently
 from starloom.session import scratch_dir
 from starloom.sources.csv import write_csv
 from starloom.sources.tables import read_table, replace_table, row_count, table_path
@@ -454,16 +455,27 @@ def write_rental_warehouse(spark: SparkSession, staging: str, target: str) -> Da
         replace_table(df, path)
         return spark.read.parquet(path)
 
-    property_types = write("DimPropertyType", property_type_dimension(listings))
-    room_types = write("DimRoomType", room_type_dimension(listings))
-    hosts_since = write("DimHostsSince", hosts_since_dimension(spark))
-    neighbourhoods = write("DimHostsNeighbourhood", neighbourhood_dimension(hosts))
-    response_times = write("DimHostsResponseTime", response_time_dimension(hosts))
-    write("DimApartment", apartment_dimension(listings, property_types, room_types))
-    write("DimListings", location_dimension(listings))
-    write("DimLocation", location_dimension(listings))
-    write("DimListingPrice", price_dimension(listings))
-    write("DimHosts", host_dimension(hosts, hosts_since, response_times, neighbourhoods))
+    # Parents first, each tier's independent tables as concurrent jobs.
+    property_types, room_types, hosts_since, neighbourhoods, response_times = run_concurrently(
+        [
+            lambda: write("DimPropertyType", property_type_dimension(listings)),
+            lambda: write("DimRoomType", room_type_dimension(listings)),
+            lambda: write("DimHostsSince", hosts_since_dimension(spark)),
+            lambda: write("DimHostsNeighbourhood", neighbourhood_dimension(hosts)),
+            lambda: write("DimHostsResponseTime", response_time_dimension(hosts)),
+        ]
+    )
+    run_concurrently(
+        [
+            lambda: write("DimApartment", apartment_dimension(listings, property_types, room_types)),
+            lambda: write("DimListings", location_dimension(listings)),
+            lambda: write("DimLocation", location_dimension(listings)),
+            lambda: write("DimListingPrice", price_dimension(listings)),
+            lambda: write(
+                "DimHosts", host_dimension(hosts, hosts_since, response_times, neighbourhoods)
+            ),
+        ]
+    )
     return table_counts(spark, target, RENTAL_TABLES)
 
 

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming loads with exactly-once output."""
