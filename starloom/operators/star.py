@@ -133,22 +133,24 @@ def build_fact(
 def all_members(staged: DataFrame, spec: StarSpec, tag: str = "_sl_dim") -> DataFrame:
     """Distinct members of every dimension in one job, tagged with the dimension's table.
 
-    One union of per-dimension distinct projections: each branch reads only
-    its own columns and collapses copies map-side, and the whole set is
-    produced by a single job instead of one job per dimension.
+    One aggregation over grouping sets, one set per dimension: the staged
+    rows are scanned once and shuffled once, copies collapse map-side, and
+    ``grouping_id`` tells which dimension each output row belongs to, so a
+    real NULL member is never confused with a column the set leaves out.
     """
-    key_cols = []
+    key_cols: list[str] = []
     for d in spec.dimensions:
         key_cols += [c for c in d.columns if c not in key_cols]
-    types = {f.name: f.dataType for f in staged.schema}
-    branches = [
-        staged.select(*d.columns).distinct().select(
-            F.lit(d.table).alias(tag),
-            *[F.col(c) if c in d.columns else F.lit(None).cast(types[c]).alias(c) for c in key_cols],
-        )
-        for d in spec.dimensions
-    ]
-    out = branches[0]
-    for b in branches[1:]:
-        out = out.unionByName(b)
-    return out
+    width = len(key_cols)
+
+    def set_id(columns) -> int:
+        return sum(1 << (width - 1 - i) for i, c in enumerate(key_cols) if c not in columns)
+
+    grouped = staged.groupingSets([list(d.columns) for d in spec.dimensions], *key_cols).agg(
+        F.grouping_id().alias("_sl_gid")
+    )
+    table = None
+    for d in spec.dimensions:
+        hit = F.col("_sl_gid") == F.lit(set_id(d.columns))
+        table = F.when(hit, F.lit(d.table)) if table is None else table.when(hit, F.lit(d.table))
+    return grouped.select(table.alias(tag), *key_cols)
