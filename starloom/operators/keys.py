@@ -135,13 +135,6 @@ def assign_ids(
     return small.unionByName(big).select(F.col(id_col).cast("long").alias(id_col), *columns)
 
 
-def assign_ids_after(
-    df: DataFrame, existing_max: int, id_col: str = "ID", order_by: Sequence[str] | None = None
-) -> DataFrame:
-    """Dense ids for new, distinct members continuing after ``existing_max``."""
-    return assign_ids(df, id_col=id_col, order_by=order_by, start=existing_max + 1, unique=True)
-
-
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
     return df.limit(max_rows + 1).count() <= max_rows

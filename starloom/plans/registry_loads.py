@@ -258,7 +258,3 @@ def registry_incremental_merge(
     later = read_registry_sources(spark, tables_dir, ("registrations",))
     staging, _ = write_staging(later, table_path(target, "batch-2"))
     return merge_into_star(read_staging(spark, staging), target)
-
-
-def star_exists(spark: SparkSession, target: str, spec: StarSpec = REGISTRY_STAR) -> bool:
-    return all(path_exists(spark, table_path(target, t)) for t in spec.tables)

@@ -36,12 +36,6 @@ _WRITE_OPTIONS = {
 }
 
 
-def read_header(spark: SparkSession, path: str | Sequence[str], sep: str = ",") -> list[str]:
-    """Column names from the header of a delimited file or folder."""
-    reader = spark.read.options(**_READ_OPTIONS).option("sep", sep)
-    return reader.csv(path).columns
-
-
 def read_csv(
     spark: SparkSession,
     path: str | Sequence[str],
