@@ -72,3 +72,24 @@ def test_rebuild_refuses_rows_breaking_declared_rules(spark, workdir):
     rebuild_table(good, f"{workdir}/t", schema, not_null=["property_type"], max_lengths={"property_type": 30})
     assert spark.read.parquet(f"{workdir}/t").count() == 1
     assert check_columns(good, "t", ["property_type"], {"property_type": 30}).count() == 0
+
+
+def test_unavailable_days_keep_null_availability(spark):
+    from starloom.plans.rental import unavailable_days
+
+    cal = spark.createDataFrame(
+        [(1, "2016-01-04", "t"), (1, "2016-01-05", "f"), (1, "2016-01-06", None), (1, "2016-01-07", "T")],
+        "listing_id long, date string, available string",
+    )
+    assert sorted(r.date for r in unavailable_days(cal).collect()) == ["2016-01-05", "2016-01-06", "2016-01-07"]
+
+
+def test_unpadded_text_date_match(spark):
+    from starloom.operators.keys import lookup_date_text_key
+
+    cal = calendar_dimension(spark, dt.date(2008, 1, 1), dt.date(2016, 1, 1))
+    hosts = spark.createDataFrame([("2011-08-11",), ("2011-11-11",), ("2011-8-11",)], "host_since string")
+    out = lookup_date_text_key(hosts, cal, "host_since", "host_since_id")
+    assert sorted(r.host_since for r in out.collect()) == ["2011-11-11", "2011-8-11"]
+    ids = {r.host_since: r.host_since_id for r in out.collect()}
+    assert ids["2011-11-11"] == (dt.date(2011, 11, 11) - dt.date(2008, 1, 1)).days + 1
