@@ -48,13 +48,19 @@ def replace_whole_cell(col: Column, value: str, replacement: str) -> Column:
 
 
 def delete_chars(col: Column, chars: str) -> Column:
-    """Delete every occurrence of each character in ``chars``."""
-    return F.translate(col, chars, "")
+    """Delete every occurrence of each character in ``chars``.
+
+    Byte-level ``replace`` on the UTF-8 text, several times faster than
+    ``translate``, which decodes every value.
+    """
+    for ch in chars:
+        col = F.replace(col, F.lit(ch), F.lit(""))
+    return col
 
 
 def swap_char(col: Column, old: str, new: str) -> Column:
     """Replace every occurrence of one character by another."""
-    return F.translate(col, old, new)
+    return F.replace(col, F.lit(old), F.lit(new))
 
 
 def registry_text_fix(col: Column) -> Column:

@@ -108,15 +108,19 @@ def replace_cells(
 
 def strip_apostrophes(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Delete every apostrophe from the text columns (all of them by default)."""
+    from starloom.functions.text import delete_chars
+
     targets = set(_text_columns(df, columns))
     return df.select(
-        *[F.translate(F.col(c), "'", "").alias(c) if c in targets else F.col(c) for c in df.columns]
+        *[delete_chars(F.col(c), "'").alias(c) if c in targets else F.col(c) for c in df.columns]
     )
 
 
 def normalize_decimal_comma(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn every comma into a dot in the text columns, free text included."""
+    from starloom.functions.text import swap_char
+
     targets = set(_text_columns(df, columns))
     return df.select(
-        *[F.translate(F.col(c), ",", ".").alias(c) if c in targets else F.col(c) for c in df.columns]
+        *[swap_char(F.col(c), ",", ".").alias(c) if c in targets else F.col(c) for c in df.columns]
     )
