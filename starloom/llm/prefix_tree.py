@@ -1,93 +1,79 @@
-"""A prefix tree of ordered sets, searched for similar ones.
+"""A join of similar sets along a prefix tree.
 
-Sets that begin alike share a path, so their overlap with the set in hand is
-counted once.  A subtree is left as soon as no set in it can still reach the
-required overlap, or when all its sets are already known to be connected to the
-set in hand.
+Elements are put into one order, the most frequent first, so that sets which begin
+alike share a path from the root.  A walk down the tree counts the overlap of the path
+with all sets at once, and every set below a node inherits that count.  A subtree is
+left when no set in it can still reach the required overlap with any other, or when
+everything it could connect is connected already.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
+import numpy as np
 
+#: Sets that hold an element from which on it counts as frequent, and memory for the table of these.
+OFTEN, FREQUENT_BYTES = 16, 100 << 20
 
-class Node:
-    """A run of elements shared by all sets below it."""
 
-    __slots__ = ("run", "children", "smallest", "largest", "member", "mixed", "ending")
+def components_of(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the smallest position of a set connected to it.
 
-    def __init__(self, run: list[int], size: int, member: int):
-        self.run, self.children = run, {}
-        self.smallest = self.largest = size
-        self.member, self.mixed, self.ending = member, False, None
+    Sets are connected when their Jaccard similarity is ``percent`` / 100 or more, and
+    through each other.  Elements of a set are distinct; empty sets stay alone.
+    """
+    n = len(sets)
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    owner = np.repeat(np.arange(n), sizes)
+    _, codes, counts = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), dtype=np.int64)
+    rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    codes = rank[codes]
+    order = np.lexsort((codes, owner))
+    ends = np.cumsum(sizes)
+    ordered = np.split(codes[order], ends[:-1])
+    holders_order = np.argsort(codes, kind="stable")
+    holders = np.split(owner[holders_order], np.cumsum(np.sort(counts)[::-1])[:-1]) if len(counts) else []
 
+    # Which sets hold each of the most frequent elements, as rows of bytes.
+    frequent = np.zeros((min(int((counts >= OFTEN).sum()), FREQUENT_BYTES // max(1, n)), n), dtype=np.uint8)
+    for code, row in enumerate(frequent):
+        row[holders[code]] = 1
 
-class SimilarSets:
-    """Joins sets with a Jaccard similarity of ``percent`` / 100 or more into components."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.root = Node([], 1 << 62, -1)
-        self.parent: list[int] = []
-        self.sizes: list[int] = []
-
-    def component(self, member: int) -> int:
-        """The smallest member connected to this one."""
-        while self.parent[member] != member:
-            self.parent[member] = self.parent[self.parent[member]]
-            member = self.parent[member]
-        return member
-
-    def add(self, items: list[int]) -> int:
-        """Adds an ascending set, connects it to all similar earlier ones, and returns its number."""
-        member = len(self.parent)
-        self.parent.append(member)
-        self.sizes.append(len(items))
-        self._connect(member, items)
-        self._insert(member, items)
-        return member
-
-    def _connect(self, member: int, items: list[int]) -> None:
-        held, size, percent = set(items), len(items), self.percent
-        stack = [(child, 0, 0) for child in self.root.children.values()]
-        while stack:
-            node, overlap, passed = stack.pop()
-            own = self.component(member)
-            if not node.mixed and self.component(node.member) == own:
-                continue
-            overlap += len(held.intersection(node.run))
-            passed += len(node.run)
-            left = size - bisect_right(items, node.run[-1])
-            # The size below this node that would come closest to the required overlap.
-            other = min(max(passed + left, node.smallest), node.largest)
-            best = overlap + min(other - passed, left)
-            if 100 * best < percent * (size + other - best):
-                continue
-            if node.ending is not None:
-                other = self.sizes[node.ending]
-                if 100 * overlap >= percent * (size + other - overlap):
-                    a, b = sorted((self.component(node.ending), own))
-                    self.parent[b] = a
-            stack.extend((child, overlap, passed) for child in node.children.values())
-
-    def _insert(self, member: int, items: list[int]) -> None:
-        node, at, size = self.root, 0, len(items)
-        while at < size:
-            child = node.children.get(items[at])
-            if child is None:
-                child = node.children[items[at]] = Node(items[at:], size, member)
-                child.ending = member
-                return
-            run, k = child.run, 1
-            while k < len(run) and at + k < size and run[k] == items[at + k]:
-                k += 1
-            if k < len(run):
-                upper = Node(run[:k], size, child.member)
-                upper.smallest, upper.largest, upper.mixed = child.smallest, child.largest, child.mixed
-                child.run = run[k:]
-                upper.children[child.run[0]] = child
-                node.children[items[at]] = child = upper
-            child.smallest, child.largest = min(child.smallest, size), max(child.largest, size)
-            child.mixed |= self.component(child.member) != self.component(member)
-            node, at = child, at + k
-        node.ending = member if node.ending is None else node.ending
+    tree = sorted((i for i in range(n) if sizes[i]), key=lambda i: ordered[i].tolist())
+    component = np.arange(n)
+    stack = [(0, len(tree), 0, np.zeros(n, dtype=np.int32))] if tree else []
+    while stack:
+        low, high, depth, overlap = stack.pop()
+        below = tree[low:high]
+        first, last = ordered[below[0]], ordered[below[-1]]
+        shared = min(len(first), len(last))
+        differ = np.flatnonzero(first[depth:shared] != last[depth:shared])
+        deeper = depth + int(differ[0]) if len(differ) else shared
+        overlap = overlap.copy()
+        run = first[depth:deeper]
+        cut = int(np.searchsorted(run, len(frequent)))
+        for some in range(0, cut, 255):  # as many as a byte can count
+            overlap += np.add.reduce(frequent[run[some : min(cut, some + 255)]], axis=0, dtype=np.uint8)
+        for code in run[cut:]:
+            overlap[holders[code]] += 1
+        # The rest of the longest set below could all be shared; what the path holds alone stays alone.
+        best = np.minimum(overlap + sizes[below].max() - deeper, sizes)
+        able = 100 * best >= percent * (sizes + deeper - overlap)
+        reached = component[able]
+        if not len(reached) or (reached == reached[0]).all() and (component[below] == reached[0]).all():
+            continue
+        if len(first) == deeper:
+            own = below[0]
+            similar = 100 * overlap >= percent * (sizes + deeper - overlap)
+            joined = np.unique(component[similar & (sizes > 0)])
+            component[np.isin(component, joined)] = joined.min(initial=component[own])
+        while low < high and len(ordered[tree[low]]) == deeper:
+            low += 1
+        start = low
+        while start < high:
+            step, code = start + 1, ordered[tree[start]][deeper]
+            while step < high and ordered[tree[step]][deeper] == code:
+                step += 1
+            stack.append((start, step, deeper, overlap))
+            start = step
+    return component

@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrow_text import text_slices
 from starloom.llm.perfect_hash import mixed
-from starloom.llm.prefix_tree import SimilarSets
+from starloom.llm.prefix_tree import components_of
 from starloom.llm.shingle_sets import shingle_sets
 from starloom.operators.graph import connected_components
 from starloom.session import scratch_dir
 
-#: Sets below this size are gathered by single shingles instead of ranges.
-SMALL = 48
+#: Sets below this size are cut in several ways, since their ranges are more often empty.
+SMALL, CUTS = 48, 4
 
 #: Each size class reaches from its first size to this many times of it.
 CLASS_WIDTH = 1.5
@@ -58,26 +58,29 @@ def range_keys(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.
         owner = np.repeat(chosen, lengths)
         return owner, np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + offsets[:-1][owner]
 
-    few = np.flatnonzero((sizes > 0) & (sizes < SMALL * reach))
-    owner, at = runs_of(few, sizes[few] - -(-percent * sizes[few] // 100) + 1)
-    keys.append(sets[at])
-    owners.append(owner)
-    low = SMALL
+    low = 1
     while low <= sizes.max(initial=0):
-        high = int(low * CLASS_WIDTH)
+        high = max(low + 1, int(low * CLASS_WIDTH))
+        differences = int(most * (high - 1))
         chosen = np.flatnonzero((sizes >= low) & (sizes < high * reach))
-        if len(chosen):
-            differences = int(most * high)
-            ranges = differences + 2 + differences // 10
-            owner, at = runs_of(chosen, sizes[chosen])
-            own = sets[at]
-            place = ((own >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-            fresh = np.ones(len(own), dtype=bool)
-            fresh[1:] = (place[1:] != place[:-1]) | (owner[1:] != owner[:-1])
-            first = np.flatnonzero(fresh)
-            keys.append(mixed(np.add.reduceat(mixed(own, 9), first) + place[first], low))
-            owners.append(owner[first])
+        owner, at = runs_of(chosen, sizes[chosen])
+        own = sets[at]
+        if low >= SMALL:
+            ranges, cuts = differences + 2 + differences // 10, 1
+        else:
+            ranges, cuts = differences + 1, CUTS * (differences > 0)  # sets without differences are one class already
+        for cut in range(cuts if len(chosen) else 0):
+            drawn = mixed(own, cut) if cut else own
+            place = (((drawn >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.int64)
+            cell = np.searchsorted(chosen, owner) * ranges + place
+            sums = np.zeros(len(chosen) * ranges, dtype=np.uint64)
+            np.add.at(sums, cell, mixed(own, 9))
+            filled = np.flatnonzero(np.bincount(cell, minlength=len(sums)))
+            keys.append(mixed(sums[filled] + (filled % ranges).astype(np.uint64), low * CUTS + cut))
+            owners.append(chosen[filled // ranges])
         low = high
+    if not keys:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
     return np.concatenate(keys), np.concatenate(owners)
 
 
@@ -148,11 +151,8 @@ def similar_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def join_sets(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("set_id")
-        tree = SimilarSets(percent)
-        for items in rows["items"]:
-            tree.add(np.sort(items.view(np.uint64)).tolist())
         ids = rows.set_id.to_numpy()
-        return pd.DataFrame({"src": ids, "dst": ids[[tree.component(i) for i in range(len(ids))]]})
+        return pd.DataFrame({"src": ids, "dst": ids[components_of(list(rows["items"]), percent)]})
 
     links = listed.withColumn("meeting", meeting).groupBy("cluster", "meeting").applyInPandas(join_sets, "src long, dst long")
     links.write.parquet(f"{root}/links")
