@@ -34,6 +34,9 @@ PATTERNS = {
 
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
+#: What every text with a mention holds somewhere; quick to look for.
+SIGNS = f"[0-9@=:]|{MALE_TITLES}|{FEMALE_TITLES}"
+
 #: Syllables of invented names, one for each hexadecimal digit, by script.
 LATIN = ("ba", "de", "ki", "lo", "mu", "na", "re", "si", "to", "vu", "ma", "le", "ri", "do", "la", "ne")
 CYRILLIC = ("ба", "де", "ки", "ло", "му", "на", "ре", "си", "то", "ву", "ма", "ле", "ри", "до", "ла", "не")
@@ -135,8 +138,8 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     raise RuntimeError(f"surrogates still clash after {MAX_DRAWS} draws")
 
 
-def has_mentions(text: str | Column = "text") -> Column:
-    return F.coalesce((F.col(text) if isinstance(text, str) else text).rlike(ANY), F.lit(False))
+def has_mentions(text: str) -> Column:
+    return F.coalesce(F.when(F.col(text).rlike(SIGNS), F.col(text).rlike(ANY)), F.lit(False))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -152,7 +155,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     names = [c for c in docs.columns if c != "n_replaced"]
     docs = docs.select(*names)
     root = scratch_dir(spark, "mentions")
-    found = docs.where(has_mentions()).select(
+    found = docs.where(has_mentions("text")).select(
         F.struct(*names).alias("_row"),
         F.sha2("text", 256).alias("_text_id"),
         F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("_mentions"),
@@ -173,4 +176,4 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     )
     n_replaced = F.size(F.filter("_written", lambda m: m["new"])).alias("n_replaced")
     replaced = found.join(written, "_text_id").select(*[text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in names], n_replaced)
-    return docs.where(~has_mentions()).withColumn("n_replaced", F.lit(0)).unionByName(replaced)
+    return docs.where(~has_mentions("text")).withColumn("n_replaced", F.lit(0)).unionByName(replaced)
