@@ -98,8 +98,9 @@ REGISTRY_LENGTHS: dict[str, int] = {
     "N_REG_NEW": 16,
 }
 
-# Files are capped at this many rows each by default.
-DEFAULT_ROW_CAP = 2_000_000
+# Rows of each file that the two loading jobs keep unless told otherwise; all
+# other jobs read every row.
+LOADED_ROWS = 2_000_000
 
 REGISTRY_SOURCES: tuple[str, ...] = ("registrations", "registrations_2020")
 
@@ -209,19 +210,24 @@ def _typed_expr(name: str, col: F.Column) -> F.Column:
     return read_number(col)
 
 
-def staged_registry_rows(raw: DataFrame, n: int = DEFAULT_ROW_CAP) -> DataFrame:
+def capped_rows(raw: DataFrame, n: int | None) -> DataFrame:
+    """The first ``10 * (n // 10)`` rows of each file, or all rows without ``n``."""
+    return raw if n is None else head_per_file(raw, 10 * (n // 10))
+
+
+def staged_registry_rows(raw: DataFrame, n: int | None = None) -> DataFrame:
     """Capped, cleaned and typed rows, keeping ``src_file`` and ``src_line``.
 
     The cap keeps ``10 * (n // 10)`` rows per file: ten chunks of
-    ``n // 10`` rows each.
+    ``n // 10`` rows each.  Without ``n`` every row is kept.
     """
-    capped = spread(head_per_file(raw, 10 * (n // 10)), raw)
+    capped = spread(capped_rows(raw, n), raw)
     return type_registry_cells(clean_registry_cells(capped))
 
 
 def stage_rows_with_rejects(capped: DataFrame) -> DataFrame:
-    """Cleaned and typed rows plus ``rejected_cells``: each typed cell that is
-    non-empty after cleaning but unreadable, as (column_name, raw_value).
+    """Cleaned and typed rows plus ``rejected_cells``: each typed cell that
+    cleaning leaves empty or that cannot be read, as (column_name, raw_value, reason).
 
     Cells are cleaned in one projection and typed in the next, so each value
     is parsed once and the reject test reuses it.
@@ -243,10 +249,12 @@ def stage_rows_with_rejects(capped: DataFrame) -> DataFrame:
         F.array(
             *[
                 F.when(
-                    F.col(f"_sl_clean_{c}").isNotNull()
-                    & (F.col(f"_sl_clean_{c}") != "")
-                    & F.col(c).isNull(),
-                    F.struct(F.lit(c).alias("column_name"), F.col(f"_sl_raw_{c}").alias("raw_value")),
+                    F.col(f"_sl_clean_{c}").isNotNull() & F.col(c).isNull(),
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.col(f"_sl_raw_{c}").alias("raw_value"),
+                        F.when(F.col(f"_sl_clean_{c}") == "", "empty").otherwise("unreadable").alias("reason"),
+                    ),
                 )
                 for c in REGISTRY_TYPED
             ]
@@ -257,7 +265,7 @@ def stage_rows_with_rejects(capped: DataFrame) -> DataFrame:
 
 
 def write_staging(
-    raw: DataFrame, target: str, n: int = DEFAULT_ROW_CAP
+    raw: DataFrame, target: str, n: int | None = None
 ) -> tuple[str, str]:
     """Stage ``raw`` into ``<target>/stg_reestr``, partitioned by source file.
 
@@ -267,14 +275,14 @@ def write_staging(
     that single column of the written table.  Both tables are replaced on
     rerun.  Returns both paths.
     """
-    capped = spread(head_per_file(raw, 10 * (n // 10)), raw)
+    capped = spread(capped_rows(raw, n), raw)
     staging = table_path(target, "stg_reestr")
     quarantine = table_path(target, "stg_reestr_quarantine")
     replace_table(stage_rows_with_rejects(capped), staging, partition_by=["src_file"])
     flagged = raw.sparkSession.read.parquet(staging).where(F.size("rejected_cells") > 0)
     replace_table(
         flagged.select("src_file", "src_line", F.explode("rejected_cells").alias("_sl_cell")).select(
-            "src_file", "src_line", "_sl_cell.column_name", "_sl_cell.raw_value"
+            "src_file", "src_line", "_sl_cell.column_name", "_sl_cell.raw_value", "_sl_cell.reason"
         ),
         quarantine,
     )
@@ -286,9 +294,11 @@ def read_staging(spark: SparkSession, staging: str) -> DataFrame:
     return spark.read.parquet(staging).drop("rejected_cells")
 
 
-def materialized_staging(spark: SparkSession, tables_dir: str, n: int = DEFAULT_ROW_CAP) -> DataFrame:
-    """Stage the stored yearly files once into a scratch table and read it back."""
-    target = scratch_dir(spark, "registry-staging")
+def materialized_staging(
+    spark: SparkSession, tables_dir: str, n: int | None = None, target: str | None = None
+) -> DataFrame:
+    """Stage the stored yearly files once into ``target``, or a scratch table, and read it back."""
+    target = target or scratch_dir(spark, "registry-staging")
     staging, _ = write_staging(read_registry_sources(spark, tables_dir), target, n)
     return read_staging(spark, staging)
 
@@ -319,9 +329,14 @@ def registry_parse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     return unreadable_cells(read_registry_sources(spark, tables_dir))
 
 
-def stage_registry(spark: SparkSession, tables_dir: str, n: int = DEFAULT_ROW_CAP) -> DataFrame:
-    """Cap, clean, type and stage the yearly files; returns the staged rows."""
-    return materialized_staging(spark, tables_dir, n).select(*REGISTRY_COLUMNS)
+def stage_registry(
+    spark: SparkSession, tables_dir: str, n: int | None = LOADED_ROWS, target: str | None = None
+) -> DataFrame:
+    """Cap, clean, type and stage the yearly files; returns the staged rows.
+
+    Replaces an earlier run's tables under ``target``.
+    """
+    return materialized_staging(spark, tables_dir, n, target).select(*REGISTRY_COLUMNS)
 
 
 def registry_length_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from starloom.operators.keys import DEFAULT_BROADCAST_ROWS, assign_ids
 from starloom.operators.profiling import repeated_lines
 from starloom.operators.star import StarSpec, build_calendar, build_fact
 from starloom.plans.registry import (
-    DEFAULT_ROW_CAP,
+    LOADED_ROWS,
     REGISTRY_COLUMNS,
     REGISTRY_SOURCES,
     REGISTRY_STAR,
@@ -29,7 +29,7 @@ from starloom.plans.registry import (
     write_staging,
     write_star,
 )
-from starloom.plans.runs import StepLog, fingerprint, input_fingerprint
+from starloom.plans.runs import StepLog, fingerprint, rows_fingerprint
 from starloom.session import scratch_dir
 from starloom.sources.archives import decode_zipped_csv, split_archive_records
 from starloom.sources.csv import read_delimited_layouts, write_csv
@@ -128,14 +128,14 @@ def landed(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
 def load_registry_archives(
     archives: DataFrame,
     target: str,
-    n: int = DEFAULT_ROW_CAP,
+    n: int | None = None,
     until: str | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """The registry job from archives to the written star, resuming a stopped run.
 
     Steps, in order: landing (decoded archives) and quarantine, staging (each
-    archive's member is one file, capped at ``n`` rows), then the star's
+    archive's member is one file, capped at ``n`` rows if given), then the star's
     dimensions and fact.  Every step is logged with a fingerprint of its
     inputs after its table is complete; a rerun skips logged, complete steps
     and rewrites anything else in replace mode, so it ends with exactly the
@@ -144,7 +144,7 @@ def load_registry_archives(
     """
     spark = archives.sparkSession
     steps = StepLog(spark, target)
-    fp_landing = input_fingerprint(archives, "landing")
+    fp_landing = rows_fingerprint(archives.select("path", "length", "modification_time"), "landing")
     if not steps.is_done("reestr_landing", fp_landing):
         land_archives(archives, target)
         steps.mark("reestr_landing", fp_landing)
@@ -185,7 +185,7 @@ def _write_dimensions_only(staged, target, spec, steps, upstream, keep) -> DataF
 
 
 def registry_warehouse(
-    spark: SparkSession, tables_dir: str, target: str | None = None, n: int = DEFAULT_ROW_CAP
+    spark: SparkSession, tables_dir: str, target: str | None = None, n: int | None = LOADED_ROWS
 ) -> DataFrame:
     """Whole registry job over the stored archives; one row per star table with its count."""
     target = target or scratch_dir(spark, "registry-warehouse")
