@@ -37,7 +37,10 @@ class UrlRule:
 
 def with_host_and_path(pages: DataFrame) -> DataFrame:
     """Adds ``host`` (A to Z lower-cased) and ``path``; both are empty without a ``://`` or for a null url."""
-    part = lambda n: F.coalesce(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)([^?#]*)", n), F.lit(""))
+
+    def part(n: int) -> Column:
+        return F.coalesce(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)([^?#]*)", n), F.lit(""))
+
     return pages.withColumn("host", F.translate(part(1), LETTERS, LETTERS.lower())).withColumn("path", part(2))
 
 
