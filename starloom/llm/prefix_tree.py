@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Sets that hold an element from which on it counts as frequent, and memory for the table of these.
-OFTEN, FREQUENT_BYTES = 16, 100 << 20
+OFTEN, FREQUENT_BYTES = 16, 64 << 20
 
 
 def components_of(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -23,9 +23,9 @@ def components_of(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
-    owner = np.repeat(np.arange(n), sizes)
+    owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
     _, codes, counts = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_inverse=True, return_counts=True)
-    rank = np.empty(len(counts), dtype=np.int64)
+    rank = np.empty(len(counts), dtype=np.int32)
     rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
     codes = rank[codes]
     order = np.lexsort((codes, owner))

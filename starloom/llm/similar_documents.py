@@ -6,8 +6,10 @@
    unrelated ones practically never do, so agreeing ranges gather the sets into
    small clusters.  Within a slice of the input, only one of several agreeing sets
    is sent on, linked to the others.
-3. Each cluster's sets are joined in a prefix tree.  Clusters too large for a
-   task are cut into blocks, and every two blocks meet.
+3. Each cluster's sets are joined in a prefix tree.  A cluster too large for a
+   task is cut into blocks, and some of its sets visit all blocks to connect them.
+   What is connected then need not meet again: only sets outside the cluster's
+   largest component meet all others, in a second join.
 
 The rule for links is exact.  A link is lost only if all ranges in which two sets
 agree are empty, which hashing makes less likely than 1 in 10 million for a link
@@ -37,8 +39,22 @@ SMALL, CUTS = 48, 4
 #: Each size class reaches from its first size to this many times of it.
 CLASS_WIDTH = 1.5
 
-#: Shingles of all sets that one task joins, at most.
-BLOCK_SHINGLES = 6_000_000
+#: Shingles of all sets in one block, on average.
+BLOCK_SHINGLES = 1_500_000
+
+#: Shingles of the sets that visit all blocks of their cluster, on average.
+VISITOR_SHINGLES = 100_000
+
+#: SQL: the blocks in which a set is joined first.
+BLOCK_MEETINGS = """
+    if(pmod(xxhash64(set_id, 1), total) < {visitors},
+       sequence(0L, blocks - 1), array(pmod(xxhash64(set_id), blocks)))"""
+
+#: SQL: every set meets all ``rests``, the blocks of sets outside the largest component.
+REST_MEETINGS = """
+    array_union(
+        transform(sequence(0L, rests - 1), r -> pmod(xxhash64(set_id), blocks) * rests + r),
+        if(outside, transform(sequence(0L, blocks - 1), b -> b * rests + pmod(xxhash64(set_id, 2), rests)), array()))"""
 
 
 def set_ids(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -96,6 +112,21 @@ def combined(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate([keys[first], joint, joint]), np.concatenate([ids[first], pairs[0], pairs[1]])
 
 
+def _apart(shown: DataFrame, components: DataFrame) -> DataFrame:
+    """Sets of clusters that are not connected throughout.
+
+    Adds ``outside``, whether a set is outside its cluster's largest component, and
+    ``rests``, the number of blocks for such sets.
+    """
+    parts = shown.join(components.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
+    parts = parts.withColumn("part", F.coalesce("component", "set_id"))
+    sizes = parts.groupBy("cluster", "part").agg(F.sum("n").alias("size"))
+    largest = sizes.groupBy("cluster").agg(F.max(F.struct("size", "part")).alias("largest"))
+    rests = F.ceil((F.col("total") - F.col("largest.size")) / BLOCK_SHINGLES)
+    joined = parts.join(largest, "cluster").withColumn("rests", rests).where("rests > 0")
+    return joined.withColumn("outside", F.col("part") != F.col("largest.part"))
+
+
 def similar_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -135,31 +166,36 @@ def similar_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     clusters = spark.read.parquet(f"{root}/clusters")
 
     shown = sets.join(clusters, "set_id").groupBy("set_id", "cluster").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
-    load = shown.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    shown = shown.join(load, "cluster").select("doc_id", "cluster", "blocks")
+    load = shown.groupBy("cluster").agg(F.sum("n").alias("total"))
+    shown.join(load, "cluster").withColumn("blocks", F.ceil(F.col("total") / BLOCK_SHINGLES)).write.parquet(f"{root}/shown")
+    shown = spark.read.parquet(f"{root}/shown")
 
     def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_slices(batches):
             found, offsets = shingle_sets(data, bounds, width)
             items = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found.view(np.int64)))
-            columns = [rows.column("cluster"), rows.column("blocks"), pa.array(set_ids(found, offsets)), items]
-            yield pa.RecordBatch.from_arrays(columns, ["cluster", "blocks", "set_id", "items"])
-
-    listed = texts.join(shown, "doc_id").mapInArrow(list_sets, "cluster long, blocks int, set_id long, items array<long>")
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    meeting = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(F.least(b, own).alias("a"), F.greatest(b, own).alias("b"))))
+            columns = [rows.column("cluster"), rows.column("meetings"), pa.array(set_ids(found, offsets)), items]
+            yield pa.RecordBatch.from_arrays(columns, ["cluster", "meetings", "set_id", "items"])
 
     def join_sets(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("set_id")
         ids = rows.set_id.to_numpy()
         return pd.DataFrame({"src": ids, "dst": ids[components_of(list(rows["items"]), percent)]})
 
-    links = listed.withColumn("meeting", meeting).groupBy("cluster", "meeting").applyInPandas(join_sets, "src long, dst long")
-    links.write.parquet(f"{root}/links")
-    links = spark.read.parquet(f"{root}/links")
-    if load.where("blocks > 1").isEmpty():
+    def join_meetings(chosen: DataFrame, name: str) -> DataFrame:
+        """Links between the sets that have one of their ``meetings`` in common."""
+        listed = texts.join(chosen.select("doc_id", "cluster", "meetings"), "doc_id")
+        listed = listed.mapInArrow(list_sets, "cluster long, meetings array<long>, set_id long, items array<long>")
+        met = listed.select("cluster", F.explode("meetings").alias("meeting"), "set_id", "items").groupBy("cluster", "meeting")
+        met.applyInPandas(join_sets, "src long, dst long").write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    links = join_meetings(shown.withColumn("meetings", F.expr(BLOCK_MEETINGS.format(visitors=VISITOR_SHINGLES))), "links")
+    if shown.where("blocks > 1").isEmpty():
         joined = links.select(F.col("src").alias("set_id"), F.col("dst").alias("joined"))
     else:
+        apart = _apart(shown.where("blocks > 1"), connected_components(links))
+        links = links.unionByName(join_meetings(apart.withColumn("meetings", F.expr(REST_MEETINGS)), "more_links"))
         joined = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("joined"))
     members = sets.join(joined, "set_id", "left").withColumn("joined", F.coalesce("joined", "set_id"))
     smallest = members.where("joined is not null").groupBy("joined").agg(F.min("doc_id").alias("component_id"))
