@@ -1,19 +1,17 @@
 """Connects documents whose shingle sets are alike, without comparing all pairs.
 
 1. Documents with equal sets form a class, and one set stands for all.
-2. A set is cut into as many hash ranges as two linked sets can have
-   differences, and some more.  Linked sets then agree in a whole range, which
-   unrelated ones practically never do, so agreeing ranges gather the sets into
-   small clusters.  Within a slice of the input, only one of several agreeing sets
-   is sent on, linked to the others.
+2. Each set gets keys from its least shingles in random orders.  Linked sets share
+   many keys, and sets that have only a passage in common hardly ever one, so equal
+   keys gather the sets into small clusters.  Within a slice of the input, only one of
+   several sets with a key is sent on, linked to the others.
 3. Each cluster's sets are joined in a prefix tree.  A cluster too large for a
    task is cut into blocks, and some of its sets visit all blocks to connect them.
    What is connected then need not meet again: only sets outside the cluster's
    largest component meet all others, in a second join.
 
-The rule for links is exact.  A link is lost only if all ranges in which two sets
-agree are empty, which hashing makes less likely than 1 in 10 million for a link
-at the threshold itself.
+The rule for links is exact.  A link is lost only if two sets share no key, which for a
+link at the threshold itself is less likely than about 1 in 100,000, and far less for closer ones.
 """
 
 from __future__ import annotations
@@ -33,11 +31,11 @@ from starloom.llm.shingle_sets import shingle_sets
 from starloom.operators.graph import connected_components
 from starloom.session import scratch_dir
 
-#: Sets below this size are cut in several ways, since their ranges are more often empty.
-SMALL, CUTS = 48, 4
+#: Random orders of all shingles, and as many keys for each set.
+ORDERS, SEED = 128, 5
 
-#: Each size class reaches from its first size to this many times of it.
-CLASS_WIDTH = 1.5
+#: How often a key agrees between two sets that are just similar enough, at least.
+KEY_SHARE = 0.2
 
 #: Shingles of all sets in one block, on average.
 BLOCK_SHINGLES = 1_500_000
@@ -63,41 +61,24 @@ def set_ids(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mixed(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64), 8).view(np.int64)
 
 
-def range_keys(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which any two linked sets share one, and the set that each key belongs to."""
-    sizes = np.diff(offsets)
-    most = (100 - percent) / percent  # differences of two linked sets, for each shingle of the smaller
-    reach = 100 / percent
-    keys, owners = [], []
-
-    def runs_of(chosen: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        owner = np.repeat(chosen, lengths)
-        return owner, np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + offsets[:-1][owner]
-
-    low = 1
-    while low <= sizes.max(initial=0):
-        high = max(low + 1, int(low * CLASS_WIDTH))
-        differences = int(most * (high - 1))
-        chosen = np.flatnonzero((sizes >= low) & (sizes < high * reach))
-        owner, at = runs_of(chosen, sizes[chosen])
-        own = sets[at]
-        if low >= SMALL:
-            ranges, cuts = differences + 2 + differences // 10, 1
-        else:
-            ranges, cuts = differences + 1, CUTS * (differences > 0)  # sets without differences are one class already
-        for cut in range(cuts if len(chosen) else 0):
-            drawn = mixed(own, cut) if cut else own
-            place = (((drawn >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.int64)
-            cell = np.searchsorted(chosen, owner) * ranges + place
-            sums = np.zeros(len(chosen) * ranges, dtype=np.uint64)
-            np.add.at(sums, cell, mixed(own, 9))
-            filled = np.flatnonzero(np.bincount(cell, minlength=len(sums)))
-            keys.append(mixed(sums[filled] + (filled % ranges).astype(np.uint64), low * CUTS + cut))
-            owners.append(chosen[filled // ranges])
-        low = high
-    if not keys:
+def signature_keys(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which any two linked sets share one, and the set that each key belongs to.
+
+    The least of a set's shingles in one of several random orders agrees between two sets as often
+    as their similarity says.  A key stands for some of these agreeing together.
+    """
+    filled = np.flatnonzero(np.diff(offsets))
+    if not len(filled):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    return np.concatenate(keys), np.concatenate(owners)
+    draw = np.random.default_rng(SEED)
+    factors = draw.integers(0, 1 << 63, ORDERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    together = max(1, int(np.log(KEY_SHARE) / np.log(percent / 100))) if percent < 100 else ORDERS
+    placed, least = np.empty_like(sets), np.empty((ORDERS, len(filled)), dtype=np.uint64)
+    for k, factor in enumerate(factors):
+        np.multiply(sets, factor, out=placed)
+        least[k] = mixed(np.minimum.reduceat(placed, offsets[filled]), k)
+    keys = [mixed(least[draw.choice(ORDERS, together, replace=False)].sum(axis=0, dtype=np.uint64), k) for k in range(ORDERS)]
+    return np.concatenate(keys), np.tile(filled, ORDERS)
 
 
 def combined(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,7 +132,7 @@ def similar_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, bounds in text_slices(batches):
             sets, offsets = shingle_sets(data, bounds, width)
-            keys, owners = range_keys(sets, offsets, percent)
+            keys, owners = signature_keys(sets, offsets, percent)
             keys, ids = combined(keys, set_ids(sets, offsets)[owners])
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids)], ["key", "set_id"])
 
