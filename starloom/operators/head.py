@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.keys import DEFAULT_BROADCAST_ROWS
+
 # Width of a line-number range counted as one unit when locating the cut.
 DEFAULT_LINE_BUCKET = 1 << 16
 
@@ -63,17 +65,21 @@ def head_per_file(
     """Keep, per file, the ``n`` rows with the smallest line numbers.
 
     Line numbers are unique within a file.  No task ever sees a whole file:
-    the cut is located on line numbers alone (``file_cutoffs``) and the rows
+    the cut is located on line numbers alone (``file_cutoffs``), and the rows
     then pass one join against a table with one row per file.  A first,
-    cheap aggregation over the file column alone tells whether any file is
-    longer than ``n``; if none is, the rows pass through untouched.
+    cheap aggregation over the file column alone tells how many files there
+    are and how long the longest is.  If none is longer than ``n``, the rows
+    pass through untouched; if the files are few enough, their cuts are
+    broadcast and no row is shuffled.
     """
     if n <= 0:
         return df.limit(0)
-    long_files = df.groupBy(file_col).count().where(F.col("count") > n)
-    if long_files.limit(1).count() == 0:
+    files, longest = df.groupBy(file_col).count().agg(F.count(F.lit(1)), F.max("count")).first()
+    if (longest or 0) <= n:
         return df
     cuts = file_cutoffs(df, n, file_col, line_col, bucket)
+    if files <= DEFAULT_BROADCAST_ROWS:
+        cuts = F.broadcast(cuts)
     return df.join(cuts, F.col(file_col) == F.col("_sl_f")).where(
         F.col(line_col) <= F.col("_sl_cut")
     ).drop("_sl_f", "_sl_cut")

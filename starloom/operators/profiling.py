@@ -13,17 +13,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _with_repeats(df: DataFrame, *values: F.Column) -> DataFrame:
+    """Rows that agree with another row on all ``values``, NULL equal to NULL."""
+    names = [f"_sl_r{i}" for i in range(len(values))]
+    repeated = (
+        df.groupBy(*[v.alias(n) for v, n in zip(values, names)])
+        .agg(F.count(F.lit(1)).alias("_sl_n"))
+        .where(F.col("_sl_n") > 1)
+    )
+    cond = F.lit(True)
+    for v, n in zip(values, names):
+        cond = cond & v.eqNullSafe(F.col(n))
+    return df.join(repeated, cond, "left_semi")
+
+
 def repeated_lines(
     df: DataFrame, columns: Sequence[str], file_col: str = "src_file", line_col: str = "src_line"
 ) -> DataFrame:
     """Lines equal to an earlier line of the same file on every column (NULL equals NULL).
 
     Returns ``file_col``, ``line_col`` and ``first_line``, the smallest line
-    of the equal group; first occurrences are not listed.  Groups are found
-    by aggregation and only groups seen more than once are joined back; the
-    join is null-safe and adaptive execution splits a hot group.
+    of the equal group; first occurrences are not listed.  Lines are counted
+    by file and a hash of their columns first; only lines whose hash repeats
+    are compared column by column, with NULL equal to NULL.
     """
     keys = [file_col, *columns]
+    df = _with_repeats(df.select(*keys, line_col), F.col(file_col), F.xxhash64(*columns))
     groups = (
         df.groupBy(*keys)
         .agg(F.min(line_col).alias("first_line"), F.count(F.lit(1)).alias("_sl_n"))
@@ -45,12 +60,13 @@ def repeated_lines(
 def repeated_keys(df: DataFrame, key: str, version_col: str | None = None) -> DataFrame:
     """Keys on two or more rows: rows, distinct full rows and distinct ``version_col`` values.
 
-    Full rows are compared on every column with NULL equal to NULL.  Copies
-    are collapsed first (one row per distinct full row with its count), so
-    the per-key step needs a single distinct count.
+    Repeated keys are found on the key column alone, and only their rows are
+    compared on every column, with NULL equal to NULL.  Copies are collapsed
+    first (one row per distinct full row with its count), so the per-key step
+    needs a single distinct count.
     """
     columns = df.columns
-    versions = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_sl_n"))
+    versions = _with_repeats(df, F.col(key)).groupBy(*columns).agg(F.count(F.lit(1)).alias("_sl_n"))
     aggs = [
         F.sum("_sl_n").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_versions"),

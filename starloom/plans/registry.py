@@ -525,11 +525,16 @@ def table_counts(spark: SparkSession, target: str, tables) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def registry_star(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Stage the yearly files and write the whole star; one row per table with its count."""
+def registry_star(
+    spark: SparkSession, tables_dir: str, target: str | None = None, spec: StarSpec = REGISTRY_STAR
+) -> DataFrame:
+    """Stage the yearly files and write the star; one row per table with its count.
+
+    ``spec`` may name fewer dimensions; the fact then has their keys only.
+    """
     target = target or scratch_dir(spark, "registry-star")
     staging, _ = write_staging(read_registry_sources(spark, tables_dir), target)
-    return write_star(read_staging(spark, staging), target)
+    return write_star(read_staging(spark, staging), target, spec)
 
 
 def read_star(spark: SparkSession, target: str, spec: StarSpec = REGISTRY_STAR) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.head import head_per_file
-from starloom.operators.keys import DEFAULT_BROADCAST_ROWS, assign_ids
+from starloom.operators.keys import DEFAULT_BROADCAST_ROWS, assign_ids, fits_broadcast
 from starloom.operators.profiling import repeated_lines
 from starloom.operators.star import StarSpec, build_calendar, build_fact
 from starloom.plans.registry import (
@@ -58,11 +58,11 @@ def write_registry_files(df: DataFrame, root: str) -> None:
 
     Rows are range-partitioned on (file, line) and sorted within partitions,
     so each file's parts hold its lines in order without any task holding a
-    whole file.  ``src_line`` is written as the first column so line numbers
-    survive the round trip.
+    whole file; adaptive execution fits the number of parts to the data.
+    ``src_line`` is written as the first column so line numbers survive the
+    round trip.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    ordered = df.repartitionByRange(cores, "src_file", "src_line").sortWithinPartitions(
+    ordered = df.repartitionByRange("src_file", "src_line").sortWithinPartitions(
         "src_file", "src_line"
     )
     write_csv(ordered, root, sep=";", partition_by=["src_file"])
@@ -122,7 +122,8 @@ def land_archives(archives: DataFrame, target: str) -> None:
 
 def landed(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
     """(records of readable archives, quarantine) from a landing table."""
-    return split_archive_records(spark.read.parquet(table_path(target, "reestr_landing")))
+    decoded = spark.read.parquet(table_path(target, "reestr_landing"))
+    return split_archive_records(decoded, fits_broadcast(decoded.where("error is not null")))
 
 
 def load_registry_archives(
@@ -210,7 +211,7 @@ def merge_into_star(
     spec: StarSpec = REGISTRY_STAR,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     partition_col: str = "src_file",
-) -> DataFrame:
+) -> None:
     """Merge newly staged rows into the star stored under ``target``, creating it if absent.
 
     Each dimension gains only the tuples it lacks (null-safe, exact), with
@@ -218,7 +219,6 @@ def merge_into_star(
     their ids.  The fact is stored partitioned by ``partition_col`` (the
     source file, or a stream's batch id) and the partitions present in the
     new rows are replaced, so merging the same input again changes nothing.
-    Returns one row per table with its count after the merge.
     """
     spark = staged_new.sparkSession
     calendar_path = table_path(target, spec.calendar.table)
@@ -244,17 +244,20 @@ def merge_into_star(
         .partitionBy(partition_col)
         .parquet(table_path(target, spec.fact_table))
     )
-    return table_counts(spark, target, spec.tables)
 
 
 def registry_incremental_merge(
     spark: SparkSession, tables_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Build the star from the 2020 file, then merge the later yearly files into it."""
+    """Build the star from the 2020 file, then merge the later yearly files into it.
+
+    Returns one row per table with its count after the merge.
+    """
     target = target or scratch_dir(spark, "registry-merge")
     first = read_registry_sources(spark, tables_dir, ("registrations_2020",))
     staging, _ = write_staging(first, table_path(target, "batch-1"))
     write_star(read_staging(spark, staging), target)
     later = read_registry_sources(spark, tables_dir, ("registrations",))
     staging, _ = write_staging(later, table_path(target, "batch-2"))
-    return merge_into_star(read_staging(spark, staging), target)
+    merge_into_star(read_staging(spark, staging), target)
+    return table_counts(spark, target, REGISTRY_STAR.tables)

@@ -7,6 +7,8 @@ the small aggregated result to dimension attributes.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +29,12 @@ TOP_MODELS = 5
 APPROX_RSD = 0.01
 
 
-def _star(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def _star(spark: SparkSession, tables_dir: str, *dimensions: str) -> dict[str, DataFrame]:
+    """A star with the calendar and the named dimensions only."""
     target = scratch_dir(spark, "registry-star")
-    registry_star(spark, tables_dir, target)
-    return read_star(spark, target)
+    spec = replace(REGISTRY_STAR, dimensions=tuple(map(REGISTRY_STAR.dimension, dimensions)))
+    registry_star(spark, tables_dir, target, spec)
+    return read_star(spark, target, spec)
 
 
 def registrations_per_month_and_fuel(star: dict[str, DataFrame]) -> DataFrame:
@@ -49,7 +53,7 @@ def registrations_per_month_and_fuel(star: dict[str, DataFrame]) -> DataFrame:
 
 def registrations_by_month_and_fuel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registrations per calendar month and fuel, through the star's dimensions."""
-    return registrations_per_month_and_fuel(_star(spark, tables_dir))
+    return registrations_per_month_and_fuel(_star(spark, tables_dir, "DimCarFuel"))
 
 
 def top_models(star: dict[str, DataFrame], k: int = TOP_MODELS) -> DataFrame:
@@ -80,7 +84,7 @@ def top_models(star: dict[str, DataFrame], k: int = TOP_MODELS) -> DataFrame:
 
 def top_models_per_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most registered brand-model pairs of every service centre."""
-    return top_models(_star(spark, tables_dir))
+    return top_models(_star(spark, tables_dir, "DimDepartment", "DimCarBrand"))
 
 
 def vin_history(staged: DataFrame) -> DataFrame:
@@ -146,13 +150,13 @@ def dimension_size_estimates(staged: DataFrame, rsd: float = APPROX_RSD) -> Data
     for d in REGISTRY_STAR.dimensions:
         key_cols += [c for c in d.columns if c not in key_cols]
     types = {f.name: f.dataType for f in staged.schema}
-    tagged = None
+    members = []
     for d in REGISTRY_STAR.dimensions:
         member = F.struct(
             *[F.col(c) if c in d.columns else F.lit(None).cast(types[c]).alias(c) for c in key_cols]
         )
-        part = staged.select(F.lit(d.table).alias("dimension"), member.alias("_sl_member"))
-        tagged = part if tagged is None else tagged.unionByName(part)
+        members.append(F.struct(F.lit(d.table).alias("dimension"), member.alias("_sl_member")))
+    tagged = staged.select(F.inline(F.array(*members)))
     return tagged.groupBy("dimension").agg(
         F.approx_count_distinct("_sl_member", rsd).cast("long").alias("approx_members")
     )

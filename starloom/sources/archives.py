@@ -114,14 +114,21 @@ def decode_zipped_csv(
     return spread(rows).mapInPandas(decode, schema)
 
 
-def split_archive_records(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records of fully readable archives, quarantine rows with path and reason)."""
+def split_archive_records(
+    decoded: DataFrame, few_failures: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """(records of fully readable archives, quarantine rows with path and reason).
+
+    With ``few_failures``, for a table checked to hold few bad archives, their
+    paths are broadcast and no record is shuffled.
+    """
     quarantine = decoded.where(F.col("error").isNotNull()).select(
         "path", F.col("error").alias("reason")
     )
+    failed = quarantine.select("path")
     records = (
         decoded.where(F.col("error").isNull())
-        .join(quarantine.select("path"), "path", "left_anti")
+        .join(F.broadcast(failed) if few_failures else failed, "path", "left_anti")
         .drop("error")
     )
     return records, quarantine

@@ -44,7 +44,8 @@ def test_merge_is_idempotent(spark, small_tables, workdir):
     counts = {r.table_name: r.row_count for r in registry_loads.registry_incremental_merge(spark, small_tables, workdir).collect()}
     later = registry.read_registry_sources(spark, small_tables, ("registrations",))
     staging, _ = registry.write_staging(later, f"{workdir}/again")
-    again = registry_loads.merge_into_star(registry.read_staging(spark, staging), workdir)
+    registry_loads.merge_into_star(registry.read_staging(spark, staging), workdir)
+    again = registry.table_counts(spark, workdir, REGISTRY_STAR.tables)
     assert {r.table_name: r.row_count for r in again.collect()} == counts
     full = {r.table_name: r.row_count for r in registry.registry_star(spark, small_tables).collect()}
     assert counts == full

@@ -41,6 +41,20 @@ def test_ids_do_not_depend_on_shuffle_partitions(spark, small_tables):
     assert results[0] == results[1]
 
 
+def test_capped_rows_are_not_shuffled(spark, small_tables):
+    from starloom.operators.head import head_per_file
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        capped = head_per_file(registry.read_registry_sources(spark, small_tables), 10)
+        exchanges = [line for line in plan_text(capped).split("\n") if "Exchange hashpartitioning" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # What is shuffled are counts and line numbers, never a row with its cells.
+    assert exchanges and not any("src_file#" in line for line in exchanges)
+
+
 def test_cleaning_and_profiles_stay_in_the_jvm(spark, small_tables):
     from starloom.plans import registry_loads, rental_reports
 
