@@ -95,10 +95,17 @@ def fuel_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _hold_out(rows: DataFrame, key: F.Column, test_fraction: float) -> tuple[DataFrame, DataFrame]:
+    """(training rows, test rows), with all rows of one ``key`` on the same side."""
+    share = F.pmod(F.xxhash64(key, F.lit(SEED)), F.lit(1000))
+    held = share < F.lit(int(1000 * test_fraction))
+    return rows.where(~held), rows.where(held)
+
+
 def fuel_holdout_accuracy(staged: DataFrame, test_fraction: float = 0.2) -> tuple[float, float]:
-    """(model accuracy, most-frequent-fuel accuracy) on held-out rows with a known fuel."""
+    """(model accuracy, most-frequent-fuel accuracy) on held-out vehicles with a known fuel."""
     labelled = staged.where(fuel_known(staged))
-    train, test = labelled.randomSplit([1 - test_fraction, test_fraction], seed=SEED)
+    train, test = _hold_out(labelled, F.coalesce("VIN", "N_REG_NEW"), test_fraction)
     model = train_fuel_model(train)
     scored = predict_fuel(model, test)
     accuracy = scored.agg(F.avg((F.col("predicted_fuel") == F.col("FUEL")).cast("double"))).first()[0]
@@ -138,7 +145,7 @@ def listing_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_holdout_error(listings: DataFrame, test_fraction: float = 0.25) -> tuple[float, float]:
     """(model RMSE, training-mean RMSE) on held-out listings with a known price."""
     priced = listings.where(F.col("price").isNotNull())
-    train, test = priced.randomSplit([1 - test_fraction, test_fraction], seed=SEED)
+    train, test = _hold_out(priced, F.col("id"), test_fraction)
     scored = predict_price(train_price_model(train), test)
     mean = train.agg(F.avg("price")).first()[0]
     errors = scored.agg(

@@ -17,6 +17,18 @@ def test_fuel_imputation_fills_every_missing_fuel(spark, small_tables):
     assert out.where("predicted_fuel IS NULL OR predicted_fuel = ''").count() == 0
 
 
+def test_price_model_learns_prices_that_follow_type_and_size(spark):
+    # Listings made up for the test: an entire home costs 100 more, each guest 20.
+    rows = [
+        (i, "House", room, guests, 1, 1 + guests // 3, guests, 47.6, -122.3, 50.0 + 20 * guests + 100 * (room == "Entire home"))
+        for i in range(600)
+        for room, guests in [(("Entire home", "Private room")[i % 2], 1 + i * 7 % 8)]
+    ]
+    columns = ["id", *models.PRICE_CATEGORIES, "accommodates", "bathrooms", "bedrooms", "beds", "latitude", "longitude", "price"]
+    model_rmse, mean_rmse = models.price_holdout_error(spark.createDataFrame(rows, columns))
+    assert model_rmse < mean_rmse / 2
+
+
 def test_price_model_is_no_worse_than_the_mean(spark, data_root):
     listings = rental.clean_listings(rental.read_listings(spark, f"{data_root}/sf0.1"))
     model_rmse, mean_rmse = models.price_holdout_error(listings)
