@@ -11,7 +11,7 @@
    largest component meet all others, in a second join.
 
 The rule for links is exact.  A link is lost only if two sets share no key, which for a
-link at the threshold itself is less likely than about 1 in 100,000, and far less for closer ones.
+link at the threshold itself happens about once in 600,000 times, and far less often for closer ones.
 """
 
 from __future__ import annotations
