@@ -215,3 +215,57 @@ def registry_plate_reissues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plate numbers issued to more than one vehicle."""
     raw = read_registry_sources(spark, tables_dir, ("registrations",))
     return plate_reissues(staged_registry_rows(raw))
+
+
+VEHICLE_STATE = ("N_REG_NEW", "COLOR", "BODY", "PURPOSE", "FUEL")
+
+
+def vehicle_versions(staged: DataFrame) -> DataFrame:
+    """Every state of a vehicle's plate, colour, body, purpose and fuel, with its period.
+
+    A vehicle's state on a day is that of its last line of the day, by file,
+    then line.  A version starts when the state differs from that of the
+    vehicle's previous day with a line, NULL equal to NULL, and ends the day
+    before the next one; the last has no end.  Lines collapse to one state a
+    day first, so a VIN on very many rows ranks its days only.
+    """
+    dated = staged.where(F.col("VIN").isNotNull() & F.col("D_REG").isNotNull())
+    last_line = F.max_by(F.struct(*VEHICLE_STATE), F.struct("src_file", "src_line"))
+    days = dated.groupBy("VIN", F.col("D_REG").alias("valid_from")).agg(last_line.alias("state"))
+    by_date = Window.partitionBy("VIN").orderBy("valid_from")
+    versions = days.withColumn("earlier", F.lag("state").over(by_date)).where(~F.col("state").eqNullSafe(F.col("earlier")))
+    following = F.lead("valid_from").over(by_date)
+    return versions.select(
+        "VIN",
+        F.row_number().over(by_date).alias("version"),
+        "state.*",
+        "valid_from",
+        F.date_sub(following, 1).alias("valid_to"),
+        following.isNull().alias("is_current"),
+    )
+
+
+def dim_vehicle_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle dimension with the history of every vehicle's plate and looks."""
+    raw = read_registry_sources(spark, tables_dir, ("registrations",))
+    return vehicle_versions(staged_registry_rows(raw))
+
+
+def department_daily_load(star: dict[str, DataFrame]) -> DataFrame:
+    """Registrations per service centre and day, with the centre's share of all of them.
+
+    Days without registrations are absent.  The share is the same on all rows
+    of a centre, and windows run over its days, never over its registrations.
+    """
+    fact = star["MeasureCarProperties"]
+    daily = fact.groupBy("DEP_ID", "DATE_ID").agg(F.count(F.lit(1)).alias("registrations"))
+    centre = F.sum("registrations").over(Window.partitionBy("DEP_ID"))
+    daily = daily.withColumn("centre_share", centre / F.lit(fact.count()))
+    deps = star["DimDepartment"].select(F.col("ID").alias("DEP_ID"), "DEP_CODE", "DEP")
+    dates = star["DimDate"].select(F.col("ID").alias("DATE_ID"), F.make_date("YEAR", "MONTH", "DAY").alias("day"))
+    return daily.join(deps, "DEP_ID").join(dates, "DATE_ID").select("DEP_CODE", "DEP", "day", "registrations", "centre_share")
+
+
+def registry_department_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily registrations of every service centre, to expose overloaded ones."""
+    return department_daily_load(_star(spark, tables_dir, "DimDepartment"))

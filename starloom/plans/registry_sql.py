@@ -291,3 +291,25 @@ SELECT N_REG_NEW, count(DISTINCT VIN) AS vins, count(*) AS registrations,
   min(D_REG) AS first_date, max(D_REG) AS last_date
 FROM staged WHERE VIN IS NOT NULL AND N_REG_NEW IS NOT NULL
 GROUP BY N_REG_NEW HAVING count(DISTINCT VIN) > 1"""
+
+DIM_VEHICLE_VERSIONS_SQL = f"""WITH {REGISTRY_STAGED_CTES},
+days AS (
+  SELECT VIN, D_REG, {{'p': N_REG_NEW, 'c': COLOR, 'b': BODY, 'u': PURPOSE, 'f': FUEL}} AS state FROM staged
+  WHERE VIN IS NOT NULL AND D_REG IS NOT NULL AND src_file <> 'reg_2020.csv'
+  QUALIFY row_number() OVER (PARTITION BY VIN, D_REG ORDER BY src_file DESC, src_line DESC) = 1
+),
+starts AS (
+  SELECT *, row_number() OVER w AS nth, lag(state) OVER w AS earlier FROM days
+  WINDOW w AS (PARTITION BY VIN ORDER BY D_REG)
+)
+SELECT VIN, CAST(row_number() OVER w AS INTEGER) AS version, state.p AS N_REG_NEW, state.c AS COLOR, state.b AS BODY,
+  state.u AS PURPOSE, state.f AS FUEL, D_REG AS valid_from,
+  CAST(lead(D_REG) OVER w - INTERVAL 1 DAY AS DATE) AS valid_to, lead(D_REG) OVER w IS NULL AS is_current
+FROM starts WHERE nth = 1 OR state IS DISTINCT FROM earlier
+WINDOW w AS (PARTITION BY VIN ORDER BY D_REG)"""
+
+REGISTRY_DEPARTMENT_DAILY_LOAD_SQL = f"""WITH {REGISTRY_STAGED_CTES},
+fact AS (SELECT DEP_CODE, DEP, D_REG FROM staged WHERE D_REG BETWEEN DATE '2012-01-01' AND DATE '2040-12-31')
+SELECT DEP_CODE, DEP, D_REG AS day, count(*) AS registrations,
+  sum(count(*)) OVER (PARTITION BY DEP_CODE, DEP) / (SELECT count(*) FROM fact) AS centre_share
+FROM fact GROUP BY DEP_CODE, DEP, D_REG"""

@@ -170,15 +170,19 @@ def map_missing_tokens(df: DataFrame) -> DataFrame:
 
 def clean_hosts(listings: DataFrame) -> DataFrame:
     """The host part, cleaned: rates to numbers, flags to 0/1, tokens to NULL."""
-    hosts = map_missing_tokens(project(listings, HOST_COLUMNS))
-    return hosts.select(
+    return clean_host_columns(project(listings, HOST_COLUMNS))
+
+
+def clean_host_columns(hosts: DataFrame) -> DataFrame:
+    """Any of the host columns, cleaned."""
+    return map_missing_tokens(hosts).select(
         *[
             parse_percent(F.col(c)).alias(c)
             if c in RATE_COLUMNS
             else parse_flag(F.col(c)).alias(c)
             if c in FLAG_COLUMNS
             else F.col(c)
-            for c in HOST_COLUMNS
+            for c in hosts.columns
         ]
     )
 

@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import ISO_DATE_FORMATS, parse_date
+from starloom.functions.numbers import parse_money
+from starloom.operators.dimensions import lookup_dimension
+from starloom.operators.keys import lookup_key
 from starloom.operators.profiling import conflicting_copies, orphan_keys, repeated_keys
-from starloom.plans.rental import clean_listings, read_calendar, read_listings
+from starloom.plans.rental import (
+    clean_host_columns,
+    clean_listings,
+    map_missing_tokens,
+    read_calendar,
+    read_listings,
+    unavailable_days,
+)
 from starloom.session import scratch_dir
-from starloom.sources.csv import read_csv, write_csv
-from starloom.sources.tables import table_path
+from starloom.sources.csv import read_csv, read_csv_columns, write_csv
+from starloom.sources.tables import replace_table, table_path
 
 # Rank accuracy of the price quartile sketch: ranks within 1/10000 of the target.
 QUANTILE_ACCURACY = 10_000
@@ -102,3 +113,88 @@ def occupancy_by_month(calendar: DataFrame) -> DataFrame:
 def rental_calendar_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly share of days each listing is not available."""
     return occupancy_by_month(read_calendar(spark, tables_dir))
+
+
+PROFILE_COLUMNS: tuple[str, ...] = (
+    "host_id",
+    "host_name",
+    "host_since",
+    "host_location",
+    "host_about",
+    "host_response_time",
+    "host_response_rate",
+    "host_is_superhost",
+    "host_neighbourhood",
+    "host_listings_count",
+    "host_total_listings_count",
+    "host_verifications",
+    "host_has_profile_pic",
+    "host_identity_verified",
+)
+
+
+def host_profiles(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The 14-column profile of every export row's host, read from the export's CSV file."""
+    folder = table_path(target or scratch_dir(spark, "host-profiles"), "listings_wide")
+    write_csv(read_listings(spark, tables_dir), folder)
+    profiles = clean_host_columns(read_csv_columns(spark, folder, PROFILE_COLUMNS))
+    types = {"host_id": "long", "host_listings_count": "double", "host_total_listings_count": "double"}
+    return profiles.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+
+
+#: One element of an amenities list; a comma inside double quotes does not end it.
+AMENITY = r'(?:"[^"]*+(?:"|$)|[^,"]++)+'
+
+
+def latest_listings(listings: DataFrame, *columns: str) -> DataFrame:
+    """Each listing once, with ``columns`` of its row from the last scrape."""
+    latest = F.max(F.struct("last_scraped", *columns)).alias("latest")
+    return listings.groupBy("id").agg(latest).select("id", *[f"latest.{c}" for c in columns])
+
+
+def amenity_pairs(listings: DataFrame) -> DataFrame:
+    """``listing_id, amenity`` for each distinct element of a listing's ``{A,"B C"}`` text."""
+    inner = F.regexp_extract("amenities", r"(?s)^\{(.*)\}\z", 1)
+    elements = F.transform(F.regexp_extract_all(inner, F.lit(AMENITY), F.lit(0)), lambda e: F.replace(e, F.lit('"'), F.lit("")))
+    pairs = latest_listings(listings, "amenities").select(
+        F.col("id").alias("listing_id"), F.explode(F.array_distinct(elements)).alias("amenity")
+    )
+    return pairs.where("amenity <> ''")
+
+
+def listing_amenities(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the amenity dimension and the listings' bridge to it; returns the bridge."""
+    target = target or scratch_dir(spark, "amenities")
+    dimension, bridge = table_path(target, "DimAmenity"), table_path(target, "ListingAmenity")
+    pairs = amenity_pairs(read_listings(spark, tables_dir))
+    replace_table(lookup_dimension(pairs, "amenity"), dimension)
+    keyed = lookup_key(pairs, spark.read.parquet(dimension), ["amenity"], "amenity_id", id_col="id", keep_keys=True)
+    replace_table(keyed.select("listing_id", "amenity_id", "amenity"), bridge)
+    return spark.read.parquet(bridge)
+
+
+def revenue_by_month(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Estimated revenue per neighbourhood, room type and month.
+
+    Every distinct night on which a listing is not available counts as let at
+    the listing's latest price.  Nights of unknown listings and nights without a
+    valid date are left out; nights without a price are counted apart.
+    """
+    nights = unavailable_days(calendar).where(parse_date(F.col("date"), ISO_DATE_FORMATS).isNotNull()).distinct()
+    monthly = nights.groupBy(F.col("listing_id").alias("id"), F.substring("date", 1, 7).alias("month")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    places = map_missing_tokens(listings.select("id", "last_scraped", "neighbourhood_cleansed", "room_type", "price"))
+    priced = places.withColumn("price", parse_money(F.col("price")))
+    joined = monthly.join(latest_listings(priced, "neighbourhood_cleansed", "room_type", "price"), "id")
+    return joined.groupBy("neighbourhood_cleansed", "room_type", "month").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.sum("n").alias("nights"),
+        F.sum(F.when(F.col("price").isNull(), F.col("n")).otherwise(0)).alias("unpriced_nights"),
+        F.coalesce(F.sum(F.col("n") * F.col("price")), F.lit(0.0)).alias("revenue"),
+    )
+
+
+def rental_revenue_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue estimates of the listing export and its calendar."""
+    return revenue_by_month(read_listings(spark, tables_dir), read_calendar(spark, tables_dir))

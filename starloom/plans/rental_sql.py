@@ -245,3 +245,30 @@ RENTAL_CALENDAR_OCCUPANCY_SQL = """SELECT listing_id, substr(date, 1, 7) AS mont
   count(*) FILTER (WHERE available IS DISTINCT FROM 't') AS unavailable_days,
   count(*) FILTER (WHERE available IS DISTINCT FROM 't') / count(*) AS unavailable_share
 FROM calendar_days WHERE date IS NOT NULL GROUP BY ALL"""
+
+HOST_PROFILES_SQL = f"""WITH {HOSTS_STAGE_CTE}
+SELECT * EXCLUDE (host_url, host_acceptance_rate, host_thumbnail_url, host_picture_url) FROM hosts"""
+
+RENTAL_REVENUE_ESTIMATE_SQL = f"""WITH latest AS (
+  SELECT id, {_tok("neighbourhood_cleansed")} AS neighbourhood_cleansed, {_tok("room_type")} AS room_type,
+    {_money(_tok("price"))} AS price
+  FROM listings_wide QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_scraped DESC) = 1
+),
+nights AS (
+  SELECT DISTINCT listing_id, date FROM calendar_days WHERE available IS DISTINCT FROM 't'
+  AND regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(date AS DATE) IS NOT NULL
+)
+SELECT neighbourhood_cleansed, room_type, substr(date, 1, 7) AS month, count(DISTINCT id) AS listings,
+  count(*) AS nights, count(*) - count(price) AS unpriced_nights, coalesce(sum(price), 0) AS revenue
+FROM nights JOIN latest ON id = listing_id GROUP BY ALL"""
+
+# The dimension numbers amenities in text order.
+LISTING_AMENITIES_SQL = """WITH latest AS (
+  SELECT id, amenities FROM listings_wide QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_scraped DESC) = 1
+),
+pairs AS (
+  SELECT DISTINCT id, replace(e, '"', '') AS amenity
+  FROM (SELECT id, unnest(regexp_extract_all(amenities[2:-2], '("[^"]*"|[^,"])+')) AS e FROM latest
+    WHERE amenities LIKE '{%}')
+)
+SELECT id AS listing_id, dense_rank() OVER (ORDER BY amenity) AS amenity_id, amenity FROM pairs WHERE amenity <> ''"""

@@ -83,10 +83,10 @@ def require_columns_names(present: Sequence[str], wanted: Sequence[str]) -> None
 def read_csv_columns(
     spark: SparkSession, path: str, columns: Sequence[str], sep: str = ","
 ) -> DataFrame:
-    """Only the named columns, as text after token mapping; an absent one is an error."""
+    """Only the named columns, in file order, as text after token mapping; an absent one is an error."""
     df = read_csv(spark, path, sep=sep)
     require_columns(df, columns)
-    return df.select(*columns)
+    return df.select(*[c for c in df.columns if c in columns])
 
 
 def read_delimited_layouts(
