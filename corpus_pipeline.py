@@ -35,11 +35,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts passages that stand elsewhere too; a document with nothing left goes."""
-    cut = repeated_text.remove_repeats(docs.select(*COLUMNS), length=REPEAT_BYTES)
-    # A cut can end within a character; its remaining bytes are dropped.
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    left = F.when(F.col("n_removed") > 0, text).otherwise(F.col("text"))
+    """Cuts passages that stand in an earlier place too; a document with nothing left goes."""
+    cut = repeated_text.remove_repeats(docs.select(*COLUMNS), length=REPEAT_BYTES, keep_first=True)
+    left = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return _documents(cut.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", left))
 
 

@@ -87,52 +87,95 @@ def runs_of_windows(data: np.ndarray, bounds: np.ndarray, length: int) -> dict[s
     }
 
 
-def repeated_windows(data: np.ndarray, bounds: np.ndarray, length: int, share: np.ndarray, shares: np.ndarray) -> np.ndarray:
+def repeated_windows(
+    data: np.ndarray, bounds: np.ndarray, length: int, share: np.ndarray, shares: np.ndarray, copied: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Marks each place whose suffix agrees with another one in its first ``length`` bytes.
 
     Of run ``i`` only suffixes that fall to part ``share[i]`` of ``shares[i]`` count.
+    With ``copied``, which tells of each run whether it has copies elsewhere, the first
+    place of each repeated string is marked in the second result instead.
     """
     prints = RollingHash(data).all_of(length)
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[: len(prints)]
     inside = np.arange(len(prints)) + length <= bounds[1:][owner]
     at = np.flatnonzero(inside & (prints % shares[owner].astype(np.uint64) == share[owner].astype(np.uint64)))
-    order = at[np.argsort(prints[at])]
+    order = at[np.argsort(prints[at], kind=None if copied is None else "stable")]
     same = prints[order[1:]] == prints[order[:-1]]
-    marks = np.zeros(len(data), dtype=bool)
+    marks, firsts = np.zeros(len(data), dtype=bool), np.zeros(len(data), dtype=bool)
     marks[order[1:][same]] = True
-    marks[order[:-1][same]] = True
-    return marks
+    if copied is None:
+        marks[order[:-1][same]] = True
+    else:
+        firsts[order[:-1][same]] = True
+        firsts[at[copied[owner[at]]]] = True
+        firsts &= ~marks
+    return marks, firsts
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+def stretches(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row of neighbouring marks starts and ends."""
+    edges = np.diff(np.concatenate([[False], marks, [False]]).astype(np.int8))
+    return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+
+
+def covered(spans: pa.StructArray, begins: np.ndarray, size: int) -> np.ndarray:
+    """Marks the bytes within ``spans``, each counted from its place in ``begins``."""
+    change = np.zeros(size + 1, dtype=np.int32)
+    np.add.at(change, begins + spans.field("start").to_numpy(), 1)
+    np.subtract.at(change, begins + spans.field("end").to_numpy(), 1)
+    return np.cumsum(change[:-1]) > 0
+
+
+def whole_characters(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Marks the characters of UTF-8 ``data`` of which all bytes are marked."""
+    heads = (data & 0xC0) != 0x80
+    stay = np.bincount(np.cumsum(heads), weights=~gone) > 0
+    return ~stay[np.cumsum(heads)]
+
+
+def repeated_spans(texts: DataFrame, length: int, keep_first: bool = False) -> DataFrame:
     """``row_id, spans``: the parts of each text covered by strings of ``length`` bytes that occur elsewhere.
 
     ``texts`` has ``row_id`` and ``text``.  Spans are ``start`` and ``end`` in bytes; they
-    may touch or overlap.  Rows without any are left out.
+    may touch or overlap.  Rows without any are left out.  With ``keep_first``, ``texts``
+    also has ``doc_id``, and spans have ``first``: whether they cover the first places of
+    repeated strings, by ``doc_id`` and place, or later ones.
     """
     spark = texts.sparkSession
+    order = ["doc_id"] if keep_first else []
+    order_type = [f"doc_id {texts.schema['doc_id'].dataType.simpleString()}"] if keep_first else []
+    span = ["start", "end", *(["first"] if keep_first else [])]
     root = scratch_dir(spark, "repeats")
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_slices(batches):
             runs = runs_of_windows(data, bounds, length)
-            columns = [rows.column("row_id").take(pa.array(runs.pop("text"))), *map(pa.array, runs.values())]
-            yield pa.RecordBatch.from_arrays(columns, ["row_id", *runs])
+            text = pa.array(runs.pop("text"))
+            columns = [*(rows.column(c).take(text) for c in (*order, "row_id")), *map(pa.array, runs.values())]
+            yield pa.RecordBatch.from_arrays(columns, [*order, "row_id", *runs])
 
-    texts.mapInArrow(list_runs, "row_id long, start long, n long, token long, body long, again boolean").write.parquet(f"{root}/runs")
+    run_type = ", ".join([*order_type, "row_id long, start long, n long, token long, body long, again boolean"])
+    texts.mapInArrow(list_runs, run_type).write.parquet(f"{root}/runs")
     runs = spark.read.parquet(f"{root}/runs")
-    one = F.min(F.struct("row_id", "start", "n")).alias("one")
+    one = F.min(F.struct(*order, "row_id", "start", "n")).alias("one")
     copies = F.count(F.lit(1)).alias("copies")
     runs.groupBy("token", "body").agg(copies, one, F.max("again").alias("again")).write.parquet(f"{root}/bodies")
     bodies = spark.read.parquet(f"{root}/bodies")
 
-    whole = runs.join(bodies.where("copies > 1").select("token", "body"), ["token", "body"])
-    whole = whole.select("row_id", "start", (F.col("start") + F.col("n") + length - 1).alias("end"))
+    end = (F.col("start") + F.col("n") + length - 1).alias("end")
+    whole = runs.join(bodies.where("copies > 1").select("token", "body", "one"), ["token", "body"])
+    if keep_first:
+        whole = whole.where("row_id <> one.row_id or start <> one.start").withColumn("first", F.lit(False))
+    whole = whole.withColumn("end", end).select("row_id", *span)
 
     several = bodies.groupBy("token").agg(F.count(F.lit(1)).alias("kinds"), F.max("again").alias("again"))
     several = several.where("kinds > 1 or again")
+    if keep_first:
+        settled = bodies.where("copies > 1").join(several, "token", "left_anti").select("one.*", F.lit(True).alias("first"))
+        whole = whole.unionByName(settled.withColumn("end", end).select("row_id", *span))
     shares = F.ceil(F.col("kinds") / RUNS_TOGETHER).cast("int").alias("shares")
-    compared = bodies.join(several, "token").select("one.*", "token", shares, (F.col("copies") == 1).alias("open"))
+    compared = bodies.join(several, "token").select("one.row_id", "one.start", "one.n", "token", shares, (F.col("copies") == 1).alias("open"))
     compared = compared.groupBy("row_id").agg(F.collect_list(F.struct("start", "n", "token", "shares", "open")).alias("runs"))
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,34 +188,34 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             held = spread_out(data, bounds[text] + start, sizes)
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             body = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(held)])
-            columns = [rows.column("row_id").take(pa.array(text)), *(wanted.field(k) for k in ("start", "token", "shares", "open")), body]
-            yield pa.RecordBatch.from_arrays(columns, ["row_id", "start", "token", "shares", "open", "text"])
+            columns = [*(rows.column(c).take(pa.array(text)) for c in (*order, "row_id")), *(wanted.field(k) for k in ("start", "token", "shares", "open")), body]
+            yield pa.RecordBatch.from_arrays(columns, [*order, "row_id", "start", "token", "shares", "open", "text"])
 
-    cut = texts.join(compared, "row_id").mapInArrow(cut_runs, "row_id long, start long, token long, shares int, open boolean, text binary")
+    cut_type = ", ".join([*order_type, "row_id long, start long, token long, shares int, open boolean, text binary"])
+    cut = texts.join(compared, "row_id").mapInArrow(cut_runs, cut_type)
     dealt = cut.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches):
             for part, data, bounds in text_slices(iter([rows]), limit=None):
                 share, shares = (part.column(k).to_numpy() for k in ("share", "shares"))
-                marks = repeated_windows(data, bounds, length, share, shares)
-                edges = np.diff(np.concatenate([[False], marks, [False]]).astype(np.int8))
-                first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-                owner = np.searchsorted(bounds, first, side="right") - 1
-                known = part.column("open").to_numpy(zero_copy_only=False)[owner]
-                first, last, owner = first[known], last[known], owner[known]
-                start = part.column("start").to_numpy()[owner] + first - bounds[owner]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("row_id").take(pa.array(owner)), pa.array(start), pa.array(start + last - first + length - 1)],
-                    ["row_id", "start", "end"],
-                )
+                known = part.column("open").to_numpy(zero_copy_only=False)
+                marks, firsts = repeated_windows(data, bounds, length, share, shares, ~known if keep_first else None)
+                for places, first in ((marks, False), (firsts, True)) if keep_first else ((marks, False),):
+                    start, last = stretches(places)
+                    owner = np.searchsorted(bounds, start, side="right") - 1
+                    if not keep_first:
+                        start, last, owner = (x[known[owner]] for x in (start, last, owner))
+                    begin = part.column("start").to_numpy()[owner] + start - bounds[owner]
+                    columns = [pa.array(begin), pa.array(begin + last - start + length - 1), pa.array(np.full(len(begin), first))]
+                    yield pa.RecordBatch.from_arrays([part.column("row_id").take(pa.array(owner)), *columns[: len(span)]], ["row_id", *span])
 
     partial = (
         dealt.repartitionByRange("token", "share")
-        .sortWithinPartitions("token", "share")
-        .mapInArrow(sort_suffixes, "row_id long, start long, end long")
+        .sortWithinPartitions("token", "share", *([*order, "row_id", "start"] if keep_first else []))
+        .mapInArrow(sort_suffixes, "row_id long, start long, end long" + (", first boolean" if keep_first else ""))
     )
-    return whole.unionByName(partial).groupBy("row_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return whole.unionByName(partial).groupBy("row_id").agg(F.collect_list(F.struct(*span)).alias("spans"))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +240,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
-def remove_repeats(docs: DataFrame, length: int) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int, keep_first: bool = False) -> DataFrame:
     """``docs`` with ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     ``kept`` is what is left of the text's UTF-8 bytes without each byte covered by a
@@ -205,21 +248,27 @@ def remove_repeats(docs: DataFrame, length: int) -> DataFrame:
     another, overlaps included.  ``n_spans`` counts the maximal removed parts.  A null text
     counts as empty, and repeated rows lose what they share.  Columns with these names
     are replaced.
+
+    With ``keep_first``, each repeated string stays whole where it starts first, by
+    ``doc_id`` (null before all others) and place, and only its other places are cut, by
+    whole characters.  Rows equal in ``doc_id`` and ``text`` then count as one and keep the same.
     """
     added = {"kept": "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
     names = [c for c in docs.columns if c not in (*added, "row_id", "spans")]
     keyed = docs.select(*names, F.xxhash64("doc_id", "text").alias("row_id"))
-    spans = repeated_spans(keyed.select("row_id", "text"), length)
+    spans = repeated_spans(keyed.select("row_id", "text", *(["doc_id"] if keep_first else [])), length, keep_first)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_slices(batches):
             lists = rows.column("spans")
             text = np.repeat(np.arange(len(rows)), lists.value_lengths().fill_null(0).to_numpy())
             found = lists.flatten()
-            change = np.zeros(len(data) + 1, dtype=np.int32)
-            np.add.at(change, bounds[text] + found.field("start").to_numpy(), 1)
-            np.subtract.at(change, bounds[text] + found.field("end").to_numpy(), 1)
-            gone = np.cumsum(change[:-1]) > 0
+            if keep_first:
+                first = found.field("first").to_numpy(zero_copy_only=False).astype(bool)
+                later, kept_whole = (covered(found.filter(pa.array(x)), bounds[text[x]], len(data)) for x in (~first, first))
+                gone = whole_characters(later & ~kept_whole, data)
+            else:
+                gone = covered(found, bounds[text], len(data))
             fresh = gone.copy()
             fresh[1:] &= ~gone[:-1]
             heads = bounds[:-1][bounds[:-1] < bounds[1:]]
