@@ -28,10 +28,19 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    found = similar_documents.similar_documents(docs, width=5, percent=80)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi")
+    """Keeps one row of each group of near copies: that with the smallest id.
+
+    Rows without an id are compared like all others and give way to rows with one.
+    Of rows with one id, each text is judged by itself, and equal rows count as a group.
+    """
+    docs = docs.select(*COLUMNS)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    found = similar_documents.similar_documents(docs.select(row.alias("doc_id"), "text"), width=5, percent=80)
+    kept = found.where("doc_id = component_id").groupBy(F.col("doc_id").alias("row")).agg(F.count(F.lit(1)).alias("n"))
+    keyed = docs.withColumn("row", row)
+    single = keyed.join(kept.where("n = 1"), "row", "left_semi").select(*COLUMNS)
+    equal = keyed.join(kept.where("n > 1"), "row", "left_semi").groupBy("row").agg(F.min(F.struct(*COLUMNS)).alias("one"))
+    return single.unionByName(equal.select("one.*"))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

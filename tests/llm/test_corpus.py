@@ -16,3 +16,14 @@ def test_shared_passages_stay_in_one_document(spark):
     docs = corpus(spark, [(3, f"{numbered('c', 9)} {shared}"), (1, shared), (2, f"{shared} {numbered('b', 9)}")])
     left = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
     assert left == {1: shared, 2: f" {numbered('b', 9)}", 3: f"{numbered('c', 9)} "}
+
+
+def test_one_row_of_each_group_stays(spark):
+    copied, changed, alone = numbered("w", 100), f"{numbered('w', 99)} other", numbered("alone", 50)
+    rows = [(7, copied), (7, copied), (5, changed), (7, alone), (None, copied), (None, numbered("n", 40)), (None, numbered("n", 40)), (8, numbered("m", 40)), (8, numbered("m", 40))]
+    docs = corpus(spark, rows)
+    expected = {(5, changed), (7, alone), (None, numbered("n", 40)), (8, numbered("m", 40))}
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").cache()
+    assert kept.count() == 4 and {(r.doc_id, r.text) for r in kept.collect()} == expected
+    left = corpus_pipeline.without_repeats(spark, kept, "")
+    assert {(r.doc_id, r.text) for r in left.collect()} == expected
