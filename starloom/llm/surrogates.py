@@ -28,7 +28,7 @@ PATTERNS = {
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])",
     "card": r"(?<![\w.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\w-])",
     "cloud_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
-    "secret": r"""(?i)(?<=(?:token|password|passwd|secret|api_key|apikey) ?[=:] ?["']?)[\w+/-]{8,}+(?-i)""",
+    "secret": r"""(?i)(?<=(?:token|password|passwd|secret|api_key|apikey) ?[=:] ?["']?)(?=[_+/-]*+[A-Za-z0-9])[\w+/-]{8,}+(?-i)""",
     "person": rf"(?<!\w)(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 
