@@ -41,7 +41,7 @@ SIGNS = f"[0-9@=:]|{MALE_TITLES}|{FEMALE_TITLES}"
 LATIN = ("ba", "de", "ki", "lo", "mu", "na", "re", "si", "to", "vu", "ma", "le", "ri", "do", "la", "ne")
 CYRILLIC = ("ба", "де", "ки", "ло", "му", "на", "ре", "си", "то", "ву", "ма", "ле", "ри", "до", "ла", "не")
 
-#: Draws for one value after which a clash is an error.
+#: Draws for one value after which a clash is an error.  Surrogates grow with the draws, so it takes a fault to get there.
 MAX_DRAWS = 50
 
 KIND = rf"""
@@ -71,6 +71,14 @@ SHAPED = f"""
         when substr({{0}}, i, 1) between 'A' and 'Z' then char(65 + {BYTE.format("i")} % 26)
         else substr({{0}}, i, 1) end), '')"""
 
+#: Characters added to surrogates that clashed several times, one more for each draw.
+MORE = "right(_h, greatest(0, draw - 3))"
+
+#: Private addresses, then reserved ones, then private IPv6 addresses.
+ADDRESS = f"""
+    case when draw < 8 then concat_ws('.', if(draw < 4, 10, 240 + {BYTE.format("3")} % 16), {BYTE.format("0")}, {BYTE.format("1")}, {BYTE.format("2")})
+         else regexp_replace(concat('fd', left(_h, 30)), '(....)(?=.)', '$1:') end"""
+
 LUHN = """
     aggregate(sequence(1, length({0})), 0, (sum, i) -> sum + int(substr(reverse({0}), i, 1)) * (2 - i % 2)
         - if(i % 2 = 0 and substr(reverse({0}), i, 1) >= '5', 9, 0)) % 10"""
@@ -81,31 +89,33 @@ def _name(syllables: tuple[str, ...], endings: dict[str, tuple[str, str]]) -> st
     listed = ", ".join(f"'{s}'" for s in syllables)
     given, family = (f"if(kind = 'man', '{m}', '{w}')" for m, w in (endings["given"], endings["family"]))
     return f"""array_join(transform(split(canon, ' '), (w, at) -> concat(
-        array_join(transform(sequence(1, if(at = size(split(canon, ' ')) - 1, 4, 2)),
+        array_join(transform(sequence(1, if(at = size(split(canon, ' ')) - 1, 4 + draw, 2)),
             i -> array({listed})[{BYTE.format("(8 * at + i)")} % 16]), ''),
         if(at = size(split(canon, ' ')) - 1, {family}, {given}))), ' ')"""
 
 
 SURROGATE = f"""
     case kind
-        when 'email' then concat({SHAPED.format("substring_index(canon, '@', 1)")}, '@',
+        when 'email' then concat({SHAPED.format("substring_index(canon, '@', 1)")}, {MORE}, '@',
                                  {SHAPED.format("regexp_extract(canon, '@(.*)[.]', 1)")}, '.example')
-        when 'ip' then concat('10.', {BYTE.format("0")}, '.', {BYTE.format("1")}, '.', {BYTE.format("2")})
-        when 'phone' then concat(substr(canon, 1, greatest(0, length(canon) - 10)), {SHAPED.format("right(canon, 10)")})
+        when 'ip' then {ADDRESS}
+        when 'phone' then concat(substr(canon, 1, greatest(0, length(canon) - 10)), {SHAPED.format("right(canon, 10)")},
+                                 translate({MORE}, 'abcdef', '012345'))
         when 'card' then concat(substr(canon, 1, 1), {SHAPED.format("substr(canon, 2, length(canon) - 2)")})
         when 'cloud_key' then concat('AKIA', {SHAPED.format("substr(canon, 5)")})
-        when 'secret' then {SHAPED.format("canon")}
+        when 'secret' then concat({SHAPED.format("canon")}, {MORE})
         else if(canon rlike r'[\\p{{IsCyrillic}}]',
                 {_name(CYRILLIC, {"given": ("н", "а"), "family": ("в", "ва")})},
                 {_name(LATIN, {"given": ("n", "a"), "family": ("s", "s")})})
     end"""
 
-#: Puts a surrogate into the mention's own layout.
+#: Puts a surrogate into the mention's own layout; digits that it has no place for follow.
 WRITTEN = """
     case when surrogate is null then mention
-         when kind in ('card', 'phone') then array_join(transform(sequence(1, length(mention)), i ->
+         when kind in ('card', 'phone') then concat(array_join(transform(sequence(1, length(mention)), i ->
               if(substr(mention, i, 1) between '0' and '9',
-                 substr(surrogate, length(regexp_replace(substr(mention, 1, i), '[^0-9]', '')), 1), substr(mention, i, 1))), '')
+                 substr(surrogate, length(regexp_replace(substr(mention, 1, i), '[^0-9]', '')), 1), substr(mention, i, 1))), ''),
+              substr(surrogate, length(canon) + 1))
          when kind in ('man', 'woman') then concat(regexp_extract(mention, '^[^ ]+ ', 0), initcap(surrogate))
          when kind = 'email' and mention = upper(mention) then upper(surrogate)
          else surrogate end"""
