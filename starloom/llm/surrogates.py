@@ -21,14 +21,21 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Господин|господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа|госпожа"
 
-#: What a mention looks like, in the order of trial.
+#: The value of a password or token up to its last letter or digit.  In quotes it runs to the closing one,
+#: otherwise to white space or a quote; punctuation at the end of a sentence does not count for its length.
+SECRET = r"""(?<=(?i:token|password|passwd|secret|api_key|apikey) ?[=:] ?["']?)(?:
+    (?<=")(?=[^"\r\n]{8,}+")[^"\r\n]*[\p{L}\p{N}]
+    |(?<=')(?=[^'\r\n]{8,}+')[^'\r\n]*[\p{L}\p{N}]
+    |(?=[^\s"']{7,}[^\s"'.,;:)\]}])[^\s"']*[\p{L}\p{N}])""".replace("\n    ", "")
+
+#: What a mention looks like, in the order of trial.  Only secrets are in a capturing group.
 PATTERNS = {
+    "secret": f"({SECRET})",
     "email": r"(?<![\w.+-])[\w.+-]{1,64}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+)+",
     "ip": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\w)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])",
     "card": r"(?<![\w.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\w-])",
     "cloud_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
-    "secret": r"""(?i)(?<=(?:token|password|passwd|secret|api_key|apikey) ?[=:] ?["']?)(?=[_+/-]*+[A-Za-z0-9])[\w+/-]{8,}+(?-i)""",
     "person": rf"(?<!\w)(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 
@@ -45,14 +52,14 @@ CYRILLIC = ("ба", "де", "ки", "ло", "му", "на", "ре", "си", "т
 MAX_DRAWS = 50
 
 KIND = rf"""
-    case when mention like '%@%' then 'email'
+    case when secret then 'secret'
+         when mention like '%@%' then 'email'
          when mention rlike r'^[0-9]+[.][0-9]+[.][0-9]+[.][0-9]+$' then 'ip'
          when mention rlike r'^AKIA[0-9A-Z]{{16}}$' then 'cloud_key'
          when mention rlike r'^({MALE_TITLES})[.]? ' then 'man'
          when mention rlike r'^({FEMALE_TITLES})[.]? ' then 'woman'
          when mention rlike r'^([0-9]{{13,19}}|[0-9]{{4}}([ -][0-9]{{4}}){{3}})$' then 'card'
-         when mention rlike r'^[+(0-9][0-9 ().-]*$' then 'phone'
-         else 'secret' end"""
+         else 'phone' end"""
 
 CANONICAL = """
     case when kind = 'email' then lower(mention)
@@ -65,11 +72,12 @@ BYTE = "int(conv(substr(_h, 1 + 2 * ({} % 32), 2), 16, 10))"
 
 #: Characters of a value replaced by others of their class; ``hex`` values stay hexadecimal.
 SHAPED = f"""
-    array_join(transform(sequence(1, length({{0}})), i -> case
-        when substr({{0}}, i, 1) between '0' and '9' then string({BYTE.format("i")} % 10)
-        when substr({{0}}, i, 1) between 'a' and 'z' then char(97 + {BYTE.format("i")} % if({{0}} rlike '^[0-9a-f]+$', 6, 26))
-        when substr({{0}}, i, 1) between 'A' and 'Z' then char(65 + {BYTE.format("i")} % 26)
-        else substr({{0}}, i, 1) end), '')"""
+    array_join(transform(split({{0}}, ''), (c, i) -> case
+        when c between '0' and '9' then string({BYTE.format("(i + 1)")} % 10)
+        when c between 'a' and 'z' then char(97 + {BYTE.format("(i + 1)")} % if(left({{0}}, 64) rlike '^[0-9a-f]+$', 6, 26))
+        when c between 'A' and 'Z' then char(65 + {BYTE.format("(i + 1)")} % 26)
+        when c rlike r'[\\p{{{{L}}}}\\p{{{{M}}}}\\p{{{{N}}}}]' then char(97 + {BYTE.format("(i + 1)")} % 26)
+        else c end), '')"""
 
 #: Characters added to surrogates that clashed several times, one more for each draw.
 MORE = "right(_h, greatest(0, draw - 3))"
@@ -168,12 +176,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = docs.where(has_mentions("text")).select(
         F.struct(*names).alias("_row"),
         F.sha2("text", 256).alias("_text_id"),
-        F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("_mentions"),
+        F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("mention"),
+        F.transform(F.regexp_extract_all("text", F.lit(ANY), F.lit(1)), lambda s: s != "").alias("secret"),
     )
     found.write.parquet(root)
     found = spark.read.parquet(root)
 
-    mentions = found.select("_text_id", F.posexplode("_mentions").alias("nth", "mention")).distinct()
+    mentions = found.select("_text_id", F.posexplode(F.arrays_zip("mention", "secret")).alias("nth", "m"))
+    mentions = mentions.select("_text_id", "nth", "m.*").distinct()
     mentions = mentions.withColumn("kind", F.expr(KIND)).withColumn("canon", F.expr(CANONICAL))
     real = mentions.where(f"kind <> 'card' or {LUHN.format('canon')} = 0").select("kind", "canon").distinct()
     written = mentions.join(assign_surrogates(real, key), ["kind", "canon"], "left").select(
