@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import multi_index, packing, prefix_bpe, quality_ledger, repeated_text, shard_shuffle, similar_documents, surrogates, token_store, url_cascade
+from starloom.llm import multi_index, packing, prefix_bpe, quality_ledger, repeated_text, shard_shuffle, similar_documents, source_mixing, surrogates, token_alignment, token_store, url_cascade, whitening
 from starloom.session import scratch_dir
 
 #: Rules for page addresses.
@@ -111,3 +111,28 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     cut = repeated_text.remove_repeats(docs, length=400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources by weight takes."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    mix = source_mixing.mix_sources(docs, weights=(1, 2, 3), most=3)
+    each = F.when(F.col("n") > 1, F.sequence(F.lit(1), F.col("n"))).otherwise(F.array(F.lit(1)))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mix.withColumn("row", F.explode(each)).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def token_alignment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer fit together in every document."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    specs = ((folder / name).read_bytes() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokens(docs, *specs)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on up to 32 whitened principal components."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    usable = whitening.finite_vectors(vectors, "embedding").select("vec_id", steps.alias("embedding"))
+    return whitening.whiten(usable, "embedding", n_components=32)
