@@ -16,6 +16,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,15 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrow_text import spread_out, text_slices
 from starloom.llm.prefix_bpe import byte_symbols
-from starloom.llm.token_encoder import Remembered, TextEncoder
+from starloom.llm.token_encoder import Remembered
 from starloom.session import scratch_dir
 
 #: Text bytes aligned at once, and those whose pairs are listed together.
 SLICE_BYTES, BLOCK_BYTES = 1 << 20, 24 << 20
 
+#: Distinct pieces whose alignment one Python worker remembers: as many recent ones, and as many older.
+REMEMBERED_PIECES = 150_000
+
 SPACE = "▁"
 
 
@@ -37,27 +41,26 @@ class ByteTokens:
     """Encodes with a byte-level ``tokenizers`` definition, special tokens' strings being plain text."""
 
     def __init__(self, spec: bytes):
-        self.encoder = TextEncoder(spec.decode())
-        tokenizer = self.encoder.tokenizer
-        tokenizer.encode_special_tokens = True
-        added = tokenizer.get_added_tokens_decoder()
-        self.encoder.added = [t.content.encode() for t in added.values() if not t.special]
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(spec.decode())
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder()
         byte = {symbol: value for value, symbol in enumerate(byte_symbols())}
-        self.bytes = [b""] * tokenizer.get_vocab_size()
-        for token, i in tokenizer.get_vocab().items():
+        self.bytes = [b""] * self.tokenizer.get_vocab_size()
+        for token, i in self.tokenizer.get_vocab().items():
             self.bytes[i] = token.encode() if i in added else bytes(byte[symbol] for symbol in token)
 
-    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end and the offsets between texts."""
-        return self.encoder.encode(data, bounds)
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each text."""
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 class PieceTokens:
-    """Encodes with a ``sentencepiece`` model that puts a space before each text.
-
-    No piece of such a model holds a space behind another character, so words with the
-    spaces before them are encoded once each and remembered.
-    """
+    """Encodes with a ``sentencepiece`` model that puts a space before each text."""
 
     def __init__(self, model: bytes):
         import sentencepiece
@@ -67,42 +70,28 @@ class PieceTokens:
         self.bytes = [bytes([int(p[3:-1], 16)]) if self.model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         self.cuts_words = not any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.space = self.model.piece_to_id(SPACE)
-        self.known = Remembered()
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        found = self.model.encode(pieces, num_threads=1)
-        return [np.array(ids if piece else [self.space], dtype=np.uint32).tobytes() for piece, ids in zip(pieces, found, strict=True)]
-
-    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of texts that already start with the added space, and the offsets between texts."""
-        cut = np.zeros(len(data), dtype=bool)
-        if self.cuts_words:
-            cut[1:] = (data[1:] == 0x20) & (data[:-1] != 0x20)
-        cut[bounds[:-1]] = True
-        starts = np.flatnonzero(cut)
-        firsts = np.searchsorted(starts, bounds)
-        # The model adds each piece's first space again.
-        offsets = np.append(starts - np.arange(len(starts)), len(data) - len(starts))
-        pieces = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[~cut])])
-        coded = pieces.dictionary_encode()
-        ids = self.known.fetch(coded.dictionary.to_pylist(), self._encode_pieces)
-        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-        which = coded.indices.to_numpy()
-        flat = spread_out(np.frombuffer(b"".join(ids), dtype=np.uint32), (np.cumsum(lengths) - lengths)[which], lengths[which])
-        return flat, np.concatenate([[0], np.cumsum(lengths[which])])[firsts]
 
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each text, all of which start with the space that the model would add."""
+        plain = [text[1:] for text in texts]
+        return [ids if text else [self.space] for text, ids in zip(plain, self.model.encode(plain, num_threads=1), strict=True)]
 
-@lru_cache(maxsize=4)
-def tokens_of(kind: type, definition: bytes) -> ByteTokens | PieceTokens:
-    """The worker's tokenizer for a definition, kept between tasks."""
-    return kind(definition)
 
+def common_pieces(data: np.ndarray, bounds: np.ndarray, cuts_words: bool) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """Cuts texts before spaces where a word starts for both tokenizers, and gives each text's first piece.
 
-def whole_texts(tokens: ByteTokens | PieceTokens, ids: np.ndarray, offsets: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Which texts equal their tokens' bytes, joined."""
-    joined = [b"".join(map(tokens.bytes.__getitem__, ids[a:b].tolist())) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-    raw = data.tobytes()
-    return np.array([raw[a:b] == text for a, b, text in zip(bounds[:-1], bounds[1:], joined, strict=True)], dtype=bool)
+    These are spaces behind a visible ASCII character or a letter of two bytes.  Byte-level tokenizers look ahead
+    in white space only, and a piece model whose pieces hold spaces at their start alone never joins across.
+    """
+    cut = np.zeros(len(data), dtype=bool)
+    if cuts_words and len(data) > 2:
+        before = data[1:-1]
+        cut[2:] = (data[2:] == 0x20) & ((before > 0x20) & (before < 0x7F) | (before >= 0x80) & (data[:-2] > 0xC2) & (data[:-2] < 0xE0))
+    cut[bounds[:-1]] = True
+    starts = np.flatnonzero(cut)
+    offsets = np.append(starts, len(data)).astype(np.int64)
+    pieces = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+    return pieces, np.searchsorted(starts, bounds)
 
 
 def last_of_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
@@ -122,73 +111,125 @@ def last_of_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
         target = farther
 
 
-def group_digests(ids: list[np.ndarray], groups: list[np.ndarray], n_texts: int, texts: np.ndarray) -> list[str]:
-    """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``; ``texts`` names each group's text."""
+def written_groups(ids: list[np.ndarray], groups: list[np.ndarray]) -> tuple[bytes, np.ndarray]:
+    """All groups of tokens, written as ``a1,a2|b1;a3|b2,b3;``, and the place after each."""
     both = np.concatenate(groups)
     order = np.argsort(both, kind="stable")
     side = np.repeat([0, 1], list(map(len, groups)))[order]
-    shown = [str(i).encode() + b"," for i in np.concatenate(ids)[order].tolist()]
+    shown = [b"%d," % i for i in np.concatenate(ids)[order].tolist()]
     ends = np.cumsum(np.fromiter(map(len, shown), dtype=np.int64, count=len(shown)))
     written = np.frombuffer(bytearray(b"".join(shown)), dtype=np.uint8)
-    group = both[order]
-    closing = np.flatnonzero(np.diff(group, append=-1))
+    closing = ends[np.flatnonzero(np.diff(both[order], append=-1))]
     written[ends[np.flatnonzero(np.diff(side))] - 1] = ord("|")
-    written[ends[closing] - 1] = ord(";")
-    last = np.concatenate([[0], ends[closing]])[np.searchsorted(texts, np.arange(n_texts + 1))]
-    return [hashlib.sha256(written[a : b - 1]).hexdigest() if b > a else "" for a, b in zip(last[:-1], last[1:], strict=True)]
-
-
-def aligned(a: ByteTokens, b: PieceTokens, data: np.ndarray, bounds: np.ndarray) -> tuple[dict[str, list], np.ndarray, np.ndarray]:
-    """Aligns texts: their counts and digests, all links as pairs of ids, and each link's text."""
-    n = len(bounds) - 1
-    filled = np.diff(bounds) > 0
-    data, starts = np.insert(data, bounds[:-1], 0x20), bounds + np.arange(n + 1)
-    coded = [(t, *t.encode(data, starts)) for t in (a, b)]
-    kept = filled & np.logical_and.reduce([whole_texts(t, ids, offsets, data, starts) for t, ids, offsets in coded])
-    ids, ends, sizes = [], [], []
-    for tokens, flat, offsets in coded:
-        counts = np.diff(offsets)
-        flat = flat[np.repeat(kept, counts)]
-        ids.append(flat)
-        ends.append(np.cumsum(np.fromiter(map(len, map(tokens.bytes.__getitem__, flat.tolist())), dtype=np.int64, count=len(flat))))
-        sizes.append(counts * kept)
-    text_ends = np.cumsum(np.diff(starts) * kept)
-    last = last_of_groups(*ends)
-    closing = np.unique(last)
-    group = np.searchsorted(closing, last)
-    texts = np.searchsorted(text_ends, ends[1][closing])
-    # Each stretch between neighbouring cuts of either tokenizer lies in one token of both.
-    cuts = np.union1d(*ends)
-    pairs = [flat[np.searchsorted(e, cuts)].astype(np.int64) for flat, e in zip(ids, ends, strict=True)]
-    found = {
-        "n_a": sizes[0],
-        "n_b": sizes[1],
-        "n_groups": np.bincount(texts, minlength=n),
-        "groups_sha256": group_digests(ids, [group[: len(ids[0])], group[len(ids[0]) :]], n, texts),
-    }
-    return found, pairs[0] << 32 | pairs[1], np.searchsorted(text_ends, cuts)
+    written[closing - 1] = ord(";")
+    return written.tobytes(), closing
+
+
+class Aligner:
+    """Aligns texts piece by piece, and each distinct piece once."""
+
+    def __init__(self, byte_spec: bytes, piece_model: bytes):
+        self.sides = ByteTokens(byte_spec), PieceTokens(piece_model)
+        self.known = Remembered(limit=REMEMBERED_PIECES)
+
+    def _align_pieces(self, pieces: list[str]) -> list[tuple[bytes, bytes]]:
+        """For each piece its counts of tokens, groups and links with the linked ids, and its groups as text.
+
+        A piece that differs from its tokens' bytes has no tokens, which shows in its count of groups.
+        """
+        raw = [piece.encode() for piece in pieces]
+        bounds = np.cumsum([0, *map(len, raw)])
+        whole = np.ones(len(pieces), dtype=bool)
+        coded = []
+        for side in self.sides:
+            found = side.encode(pieces)
+            offsets = np.cumsum([0, *map(len, found)])
+            ids = np.fromiter(chain.from_iterable(found), dtype=np.int64, count=offsets[-1])
+            tokens = list(map(side.bytes.__getitem__, ids.tolist()))
+            ends = np.cumsum([0, *map(len, tokens)])
+            if not np.array_equal(ends[offsets], bounds) or b"".join(tokens) != b"".join(raw):
+                whole &= [b"".join(tokens[a:b]) == piece for a, b, piece in zip(offsets[:-1], offsets[1:], raw, strict=True)]
+            coded.append((ids, np.diff(ends), np.diff(offsets)))
+        counts = [n * whole for _, _, n in coded]
+        ids = [flat[np.repeat(whole, n)] for flat, _, n in coded]
+        ends = [np.cumsum(sizes[np.repeat(whole, n)]) for _, sizes, n in coded]
+        last = last_of_groups(*ends)
+        closing = np.flatnonzero(np.bincount(last))
+        group = np.searchsorted(closing, last)
+        written, after = written_groups(ids, [group[: len(ids[0])], group[len(ids[0]) :]])
+        # Each stretch between neighbouring cuts of either tokenizer lies in one token of both.
+        cuts = np.sort(np.concatenate(ends))
+        cuts = cuts[np.flatnonzero(np.diff(cuts, append=-1))]
+        a, b = (flat[np.searchsorted(e, cuts)] for flat, e in zip(ids, ends, strict=True))
+        pairs = a << 32 | b
+        piece_ends = ends[1][np.cumsum(counts[1])[whole] - 1]
+        n_groups, n_links = np.zeros((2, len(pieces)), dtype=np.int64)
+        group_ends = np.searchsorted(ends[1][closing], piece_ends, side="right")
+        link_ends = np.searchsorted(cuts, piece_ends, side="right")
+        n_groups[whole], n_links[whole] = np.diff(group_ends, prepend=0), np.diff(link_ends, prepend=0)
+        heads = np.stack([*counts, n_groups, n_links], axis=1)
+        places = np.concatenate([[0], after])[np.concatenate([[0], np.cumsum(n_groups)])].tolist()
+        links = np.concatenate([[0], np.cumsum(n_links)]).tolist()
+        return [
+            (head.tobytes() + pairs[c:d].tobytes(), written[a : b - 1] if b > a else b"")
+            for head, a, b, c, d in zip(heads, places[:-1], places[1:], links[:-1], links[1:], strict=True)
+        ]
+
+    def align(self, data: np.ndarray, bounds: np.ndarray, listed: PairList) -> tuple[dict[str, list], np.ndarray, np.ndarray]:
+        """Counts and digests of texts, the numbers of all linked pairs, and the offsets between texts."""
+        n = len(bounds) - 1
+        pieces, firsts = common_pieces(np.insert(data, bounds[:-1], 0x20), bounds + np.arange(n + 1), self.sides[1].cuts_words)
+        coded = pieces.dictionary_encode()
+        held = self.known.fetch(coded.dictionary.to_pylist(), self._align_pieces)
+        which = coded.indices.to_numpy()
+        sizes = np.fromiter((len(numbers) for numbers, _ in held), dtype=np.int64, count=len(held)) // 8
+        numbers = np.frombuffer(b"".join(numbers for numbers, _ in held), dtype=np.int64)
+        heads = (np.cumsum(sizes) - sizes)[:, None] + np.arange(4)
+        table = numbers[heads]
+        whole = (np.bincount(np.repeat(np.arange(n), np.diff(firsts)), weights=table[which, 2] == 0, minlength=n) == 0) & (np.diff(bounds) > 0)
+        counts = [np.diff(np.concatenate([[0], np.cumsum(column[which])])[firsts]) * whole for column in table.T]
+        written = [text for _, text in held]
+        digests = [
+            hashlib.sha256(b";".join(map(written.__getitem__, which[a:b].tolist()))).hexdigest() if good else ""
+            for good, a, b in zip(whole, firsts[:-1], firsts[1:], strict=True)
+        ]
+        linked = np.ones(len(numbers), dtype=bool)
+        linked[heads] = False
+        links = listed.numbers_of(numbers[linked])
+        which = which[np.repeat(whole, np.diff(firsts))]
+        lengths = table[:, 3]
+        links = spread_out(links, (np.cumsum(lengths) - lengths)[which], lengths[which])
+        offsets = np.concatenate([[0], np.cumsum(counts[3])])
+        listed.count(links, offsets)
+        return dict(zip(["n_a", "n_b", "n_groups"], counts, strict=False)) | {"groups_sha256": digests}, links, offsets
 
 
 class PairList:
     """Numbers the distinct pairs of a block in order of appearance and counts the texts that hold them."""
 
     def __init__(self):
-        self.pairs, self.numbers, self.texts = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def add(self, pairs: np.ndarray, texts: np.ndarray, n_texts: int) -> np.ndarray:
-        """Each pair's number."""
-        distinct, which = np.unique(pairs, return_inverse=True)
-        held = np.bincount(np.unique(which * n_texts + texts) // n_texts, minlength=len(distinct))
-        at = np.searchsorted(self.pairs, distinct)
-        known = np.zeros(len(distinct), dtype=bool)
-        known[at < len(self.pairs)] = self.pairs[at[at < len(self.pairs)]] == distinct[at < len(self.pairs)]
-        fresh = len(self.pairs) + np.arange((~known).sum())
-        self.pairs = np.insert(self.pairs, at[~known], distinct[~known])
-        self.numbers = np.insert(self.numbers, at[~known], fresh)
-        self.texts = np.concatenate([self.texts, np.zeros(len(fresh), np.int64)])
-        numbers = self.numbers[np.searchsorted(self.pairs, distinct)]
-        self.texts[numbers] += held
-        return numbers[which]
+        self.numbers: dict[int, int] = {}
+        self.texts = np.empty(0, np.int64)
+
+    def numbers_of(self, pairs: np.ndarray) -> np.ndarray:
+        """Each pair's number, with new ones for new pairs."""
+        coded = pa.array(pairs).dictionary_encode()
+        known = self.numbers
+        numbers = [known.setdefault(pair, len(known)) for pair in coded.dictionary.to_pylist()]
+        self.texts = np.concatenate([self.texts, np.zeros(len(known) - len(self.texts), np.int64)])
+        return np.array(numbers, dtype=np.int32)[coded.indices.to_numpy()]
+
+    def count(self, numbers: np.ndarray, offsets: np.ndarray) -> None:
+        """Counts each text once for each pair it holds."""
+        held = np.sort(np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)) * len(self.texts) + numbers)
+        held = held[np.flatnonzero(np.diff(held, append=-1))]
+        self.texts += np.bincount(held % max(1, len(self.texts)), minlength=len(self.texts))
+
+
+@lru_cache(maxsize=2)
+def aligner_for(byte_spec: bytes, piece_model: bytes) -> Aligner:
+    """The worker's aligner for two tokenizers, kept between tasks."""
+    return Aligner(byte_spec, piece_model)
 
 
 def align_tokens(docs: DataFrame, byte_spec: bytes, piece_model: bytes) -> DataFrame:
@@ -212,7 +253,7 @@ def align_tokens(docs: DataFrame, byte_spec: bytes, piece_model: bytes) -> DataF
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from pyspark import TaskContext
 
-        a, b = (tokens_of(k, d) for k, d in zip((ByteTokens, PieceTokens), shared.value, strict=True))
+        aligner = aligner_for(*shared.value)
         block, size, listed = TaskContext.get().partitionId() << 32, 0, PairList()
 
         def batch(n: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
@@ -221,14 +262,13 @@ def align_tokens(docs: DataFrame, byte_spec: bytes, piece_model: bytes) -> DataF
             return pa.RecordBatch.from_arrays([columns.get(c, pa.nulls(n, types.get(c, pa.int64()))) for c in names], names)
 
         def pairs_of_block() -> pa.RecordBatch:
-            return batch(len(listed.pairs), {"pair": pa.array(listed.pairs), "number": pa.array(listed.numbers, pa.int32()), "texts": pa.array(listed.texts[listed.numbers])})
+            numbers = pa.array(np.arange(len(listed.texts), dtype=np.int32))
+            return batch(len(numbers), {"pair": pa.array(list(listed.numbers), pa.int64()), "number": numbers, "texts": pa.array(listed.texts)})
 
         for rows, data, bounds in text_slices(batches, limit=SLICE_BYTES):
             doc_type = rows.column("doc_id").type
-            found, pairs, texts = aligned(a, b, data, bounds)
-            numbers = listed.add(pairs, texts, len(rows)).astype(np.int32)
-            offsets = np.searchsorted(texts, np.arange(len(rows) + 1)).astype(np.int32)
-            links = pa.ListArray.from_arrays(pa.array(offsets), pa.array(numbers))
+            found, links, offsets = aligner.align(data, bounds, listed)
+            links = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(links, pa.int32()))
             yield batch(len(rows), {"doc_id": rows.column("doc_id"), "links": links, **{k: pa.array(v) for k, v in found.items()}})
             size += len(data)
             if size >= BLOCK_BYTES:
