@@ -58,10 +58,10 @@ def token_pieces(docs: DataFrame, spec: str, end_id: int, capacity: int, with_id
                 "ids_crc32": pa.array([zlib.crc32(flat[b : b + n]) for b, n in zip(begin, size, strict=True)], pa.int64()),
             }
             if with_ids:
-                columns["ids"] = pa.array([flat[b : b + n].astype(np.int64) for b, n in zip(begin, size, strict=True)], pa.list_(pa.int64()))
+                columns["ids"] = pa.array([flat[b : b + n].astype(np.int32) for b, n in zip(begin, size, strict=True)], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<long>" * with_ids
+    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 

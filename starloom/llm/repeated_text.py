@@ -41,7 +41,24 @@ RUN_WINDOWS = 4096
 RUNS_TOGETHER = 50_000
 
 #: Bytes of run texts that a task gathers before it sorts their suffixes.
-SORTED_AT_ONCE = 4 << 20
+SORTED_AT_ONCE = 1 << 20
+
+#: Text bytes handled at once; work on them takes some hundred times their memory.
+SLICE_BYTES = 1 << 20
+
+
+def overlapping_slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, int]]:
+    """``text_slices`` with longer texts cut into parts, and the place where a part starts.
+
+    Parts overlap so that each window of ``length`` bytes starts in exactly one of them and lies in it whole.
+    """
+    for rows, data, bounds in text_slices(batches, limit=SLICE_BYTES):
+        if len(rows) > 1 or len(data) <= SLICE_BYTES:
+            yield rows, data, bounds, 0
+            continue
+        for first in range(0, len(data), SLICE_BYTES):
+            part = data[first : first + SLICE_BYTES + length - 1]
+            yield rows, part, np.array([0, len(part)]), first
 
 
 def runs_of_windows(data: np.ndarray, bounds: np.ndarray, length: int) -> dict[str, np.ndarray]:
@@ -149,8 +166,9 @@ def repeated_spans(texts: DataFrame, length: int, keep_first: bool = False) -> D
     root = scratch_dir(spark, "repeats")
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_slices(batches):
+        for rows, data, bounds, before in overlapping_slices(batches, length):
             runs = runs_of_windows(data, bounds, length)
+            runs["start"] += before
             text = pa.array(runs.pop("text"))
             columns = [*(rows.column(c).take(text) for c in (*order, "row_id")), *map(pa.array, runs.values())]
             yield pa.RecordBatch.from_arrays(columns, [*order, "row_id", *runs])
@@ -179,7 +197,7 @@ def repeated_spans(texts: DataFrame, length: int, keep_first: bool = False) -> D
     compared = compared.groupBy("row_id").agg(F.collect_list(F.struct("start", "n", "token", "shares", "open")).alias("runs"))
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_slices(batches):
+        for rows, data, bounds in text_slices(batches, limit=SLICE_BYTES):
             lists = rows.column("runs")
             wanted = lists.flatten()
             text = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
@@ -259,7 +277,7 @@ def remove_repeats(docs: DataFrame, length: int, keep_first: bool = False) -> Da
     spans = repeated_spans(keyed.select("row_id", "text", *(["doc_id"] if keep_first else [])), length, keep_first)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_slices(batches):
+        for rows, data, bounds in text_slices(batches, limit=SLICE_BYTES):
             lists = rows.column("spans")
             text = np.repeat(np.arange(len(rows)), lists.value_lengths().fill_null(0).to_numpy())
             found = lists.flatten()

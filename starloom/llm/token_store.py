@@ -2,11 +2,12 @@
 
 A store is a folder holding
 
-- ``ids-*.bin``: token ids as little-endian unsigned 32-bit integers, documents
-  end to end in ascending key order; ascending file numbers continue the order;
+- ``ids-*.bin``: token ids as little-endian unsigned integers, documents end to end in
+  ascending key order; ascending file numbers continue the order.  An id takes two bytes if the
+  vocabulary has at most 65,536, else four;
 - ``index-*.npz``: for one part of the keys, a minimal perfect hash and for
   each of its slots a fingerprint, the file, the place in it and the length;
-- ``files``: a table with each file's name and number of ids;
+- ``files``: a table with each file's name, number of ids and bytes for each id;
 - ``documents``: a table of all keys.
 
 A lookup hashes its key to an index part and a slot, compares the fingerprint
@@ -50,6 +51,14 @@ class TokenStore:
     parts: int
 
 
+def id_width(spec: str, end_id: int) -> int:
+    """Bytes that hold every id of a tokenizer and ``end_id``."""
+    from tokenizers import Tokenizer
+
+    highest = max(end_id, *Tokenizer.from_str(spec).get_vocab().values())
+    return 2 if highest < 1 << 16 else 4
+
+
 def file_system(root: str) -> tuple[FileSystem, str]:
     """The file system of a folder and the folder's path there."""
     if root.startswith("file:"):
@@ -74,6 +83,7 @@ def write_token_store(docs: DataFrame, spec: str, root: str, end_id: int) -> Tok
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(spec)
+    width = id_width(spec, end_id)
     file_system(root)[0].create_dir(file_system(root)[1], recursive=True)
 
     def write_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +98,7 @@ def write_token_store(docs: DataFrame, spec: str, root: str, end_id: int) -> Tok
             for rows, data, bounds in text_slices(batches):
                 flat, offsets = encoder.encode(data, bounds)
                 ends = offsets[1:]
-                out.write(np.insert(flat, ends, end_id).astype("<u4").tobytes())
+                out.write(np.insert(flat, ends, end_id).astype(f"<u{width}").tobytes())
                 lengths = np.diff(offsets) + 1
                 keys = rows.column("doc_id").to_pylist()
                 copies = []
@@ -110,15 +120,14 @@ def write_token_store(docs: DataFrame, spec: str, root: str, end_id: int) -> Tok
                 )
 
     (
-        docs.select(F.expr("assert_true(doc_id is not null, 'doc_id is null')").alias("_"), F.col("doc_id").cast("long"), "text")
-        .drop("_")
+        docs.select(F.expr("coalesce(cast(doc_id as long), raise_error('doc_id is null'))").alias("doc_id"), "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
         .mapInArrow(write_ids, f"{PLACES}, name string")
         .write.parquet(f"{root}/documents")
     )
     places = spark.read.parquet(f"{root}/documents")
-    files = places.groupBy("file", "name").agg(F.sum("n_tokens").alias("n_ids"))
+    files = places.groupBy("file", "name").agg(F.sum("n_tokens").alias("n_ids")).withColumn("width", F.lit(width))
     files.coalesce(1).write.parquet(f"{root}/files")
     parts = max(1, places.count() // KEYS_PER_PART)
 
@@ -185,15 +194,15 @@ def read_ids(store: TokenStore, keys: DataFrame, digests: bool = False) -> DataF
     """Token ids of the documents ``doc_id, copy``, read from the store's files.
 
     Returns ``doc_id, copy, start, n_tokens, ids``, where ``start`` counts the
-    ids of all documents before it in the store.  With ``digests``, ``ids_crc32``
-    takes the place of ``ids``.
+    ids of all documents before it in the store.  With ``digests``, ``ids_crc32``, taken
+    over four bytes for each id, takes the place of ``ids``.
     """
     spark = keys.sparkSession
     root = store.root
     files = spark.read.parquet(f"{root}/files")
     # One row for each written file, so a single task orders them.
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.select("file", "name", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("first"))
+    files = files.select("file", "name", "width", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("first"))
     wanted = locate(store, keys).join(files, "file").repartition("file").sortWithinPartitions("file", "at")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,12 +210,13 @@ def read_ids(store: TokenStore, keys: DataFrame, digests: bool = False) -> DataF
         name, held = None, None
         for batch in batches:
             found = []
-            for row in batch.select(["name", "at", "n_tokens"]).to_pylist():
+            for row in batch.select(["name", "width", "at", "n_tokens"]).to_pylist():
                 if row["name"] != name:
                     name, held = row["name"], fs.open_input_file(f"{path}/{row['name']}")
-                held.seek(4 * row["at"])
-                ids = held.read(4 * row["n_tokens"])
-                found.append(zlib.crc32(ids) if digests else np.frombuffer(ids, "<u4").astype(np.int64))
+                width = row["width"]
+                held.seek(width * row["at"])
+                ids = np.frombuffer(held.read(width * row["n_tokens"]), f"<u{width}")
+                found.append(zlib.crc32(ids.astype("<u4")) if digests else ids.astype(np.int64))
             columns = [batch.column("doc_id"), batch.column("copy")]
             columns.append(pa.array(batch.column("first").to_numpy() + batch.column("at").to_numpy()))
             columns += [batch.column("n_tokens"), pa.array(found, pa.int64() if digests else pa.list_(pa.int64()))]

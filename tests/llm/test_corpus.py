@@ -1,3 +1,7 @@
+from collections import defaultdict
+
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -27,3 +31,20 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.count() == 4 and {(r.doc_id, r.text) for r in kept.collect()} == expected
     left = corpus_pipeline.without_repeats(spark, kept, "")
     assert {(r.doc_id, r.text) for r in left.collect()} == expected
+
+
+def test_packed_sequences_hold_the_tokens_of_the_finished_texts(spark, small_tables, tokenizer_file):
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, small_tables).cache()
+    tokenizer = Tokenizer.from_str(tokenizer_file("word_bpe_49k.json"))
+    expected = {r.doc_id: [*tokenizer.encode(r.text, add_special_tokens=False).ids, 1] for r in docs.collect()}
+    sequences, found = defaultdict(list), defaultdict(list)
+    rows = corpus_pipeline.run(spark, small_tables).collect()
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == len(sequences[r.sequence_id])
+        sequences[r.sequence_id] += r.ids
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
+        found[r.doc_id] += r.ids
+    assert found == expected and len(expected) > 50
+    assert max(map(len, sequences.values())) <= 4096

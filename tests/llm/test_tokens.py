@@ -106,3 +106,15 @@ def test_packed_pieces_are_gapless_and_hold_the_library_ids(documents, texts, to
             assert offset == at
             at += length
         assert at <= 300
+
+
+def test_token_store_refuses_a_document_without_a_key(spark, tokenizer_file):
+    docs = spark.createDataFrame([(1, "a"), (None, "b")], "doc_id long, text string")
+    with pytest.raises(Exception, match="doc_id is null"):
+        write_token_store(docs, tokenizer_file("byte_bpe_50k.json"), scratch_dir(spark, "test-null"), end_id=2)
+
+
+def test_token_store_keeps_high_ids(spark, tokenizer_file):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    store = write_token_store(docs, tokenizer_file("byte_bpe_50k.json"), scratch_dir(spark, "test-wide"), end_id=70_000)
+    assert {r.doc_id: r.ids[-1] for r in read_ids(store, stored_keys(spark, store)).collect()} == {1: 70_000, 2: 70_000}
