@@ -22,7 +22,7 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps documents that pass the quality policy in force."""
+    """Keeps documents that pass the quality policy in force; a null text fails it, and repeated rows fare alike."""
     ledger = quality_ledger.rule_ledger(docs.select(*COLUMNS))
     return ledger.where(quality_ledger.passes(quality_ledger.CURRENT)).select(*COLUMNS)
 
@@ -44,20 +44,27 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts passages that stand in an earlier place too; a document with nothing left goes."""
+    """Cuts passages that stand in an earlier place too; a document with nothing left goes.
+
+    A null text stays as it is, and repeated rows keep the same.
+    """
     cut = repeated_text.remove_repeats(docs.select(*COLUMNS), length=REPEAT_BYTES, keep_first=True)
     left = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return _documents(cut.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", left))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Puts surrogates in place of personal data and secrets."""
+    """Puts surrogates in place of personal data and secrets; a null text stays null."""
     return _documents(surrogates.replace_personal_data(docs.select(*COLUMNS), jobs.SURROGATE_KEY))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokens of all documents, packed into sequences of 4096."""
-    pieces = packing.token_pieces(docs, jobs.tokenizer_definition("word_bpe_49k.json"), end_id=1, capacity=4096)
+    """Token ids of all documents, packed into sequences of 4096.
+
+    Each row holds the ``ids`` of one piece of a document and their place: a sequence is its
+    pieces' ids by ascending ``offset``.  A null text gives the end id alone, and repeated rows are packed apart.
+    """
+    pieces = packing.token_pieces(docs, jobs.tokenizer_definition("word_bpe_49k.json"), end_id=1, capacity=4096, with_ids=True)
     return packing.pack(pieces, capacity=4096)
 
 
