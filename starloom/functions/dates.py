@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # text; the first format that reads the text wins.  Two-digit years are 20yy.
 REGISTRY_DATE_FORMATS: tuple[str, ...] = ("dd.MM.yyyy", "dd.MM.yy", "yyyy-MM-dd")
 ISO_DATE_FORMATS: tuple[str, ...] = ("yyyy-MM-dd",)
+DAY_FIRST_FORMATS: tuple[str, ...] = ("dd.MM.yyyy",)
+MONTH_FIRST_FORMATS: tuple[str, ...] = ("MM.dd.yyyy",)
 
 
 def _shape_of(fmt: str) -> str:

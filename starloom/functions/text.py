@@ -7,6 +7,7 @@ generated code; none of them touches Python per row.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,6 +75,18 @@ def registry_text_fix(col: Column) -> Column:
     return swap_char(delete_chars(replace_whole_cell(col, ".0", ""), "'"), ",", ".")
 
 
+@cache
+def _folded_apart() -> tuple[str, str]:
+    """Lower-case characters that case folding maps to another character, and those characters."""
+    lower = [c for c in map(chr, range(0x80, 0x20000)) if len(c.casefold()) == 1 and c.lower() == c != c.casefold()]
+    # Folded to one character, though their full folding has several.
+    single = {"\u1fd3": "\u0390", "\u1fe3": "\u03b0", "\ufb05": "\ufb06"}
+    return "".join([*lower, *single]), "".join([*(c.casefold() for c in lower), *single.values()])
+
+
 def fold_case_trailing(col: Column) -> Column:
-    """Comparison key that ignores case and trailing spaces, keeping leading ones."""
-    return F.lower(F.rtrim(col))
+    """Comparison key that ignores case and trailing spaces, keeping leading ones.
+
+    Follows Unicode's simple case folding, so ``\u03a3``, ``\u03c3`` and the final ``\u03c2`` agree.
+    """
+    return F.translate(F.lower(F.rtrim(col)), *_folded_apart())

@@ -12,6 +12,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.text import fold_case_trailing
+from starloom.operators.asof import as_of_join
 from starloom.operators.graph import connected_components
 from starloom.plans.registry import (
     REGISTRY_STAR,
@@ -21,6 +23,7 @@ from starloom.plans.registry import (
     staged_registry_rows,
 )
 from starloom.session import scratch_dir
+from starloom.sources.tables import replace_table, table_path
 
 TOP_MODELS = 5
 
@@ -269,3 +272,95 @@ def department_daily_load(star: dict[str, DataFrame]) -> DataFrame:
 def registry_department_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily registrations of every service centre, to expose overloaded ones."""
     return department_daily_load(_star(spark, tables_dir, "DimDepartment"))
+
+
+def vehicle_version_facts(staged: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every registration dated inside the calendar with the vehicle's version valid on its date.
+
+    A registration without a VIN has no version; every other one has exactly one, however late it arrives.
+    """
+    calendar = REGISTRY_STAR.calendar
+    dated = staged.where(F.col("D_REG").between(F.lit(calendar.start), F.lit(calendar.end)))
+    facts = as_of_join(dated.select("src_file", "src_line", "VIN", "D_REG"), versions.select("VIN", "version", "valid_from"), ["VIN"], "D_REG", "valid_from")
+    return facts.select("src_file", "src_line", "VIN", "D_REG", "version", "valid_from")
+
+
+def registry_fact_vehicle_versions(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Writes the vehicle dimension with history, then the registrations that refer to its versions."""
+    target = target or scratch_dir(spark, "vehicle-versions")
+    staging, dimension, fact = (table_path(target, name) for name in ("stg_reestr", "DimVehicleVersions", "MeasureVehicleVersions"))
+    replace_table(staged_registry_rows(read_registry_sources(spark, tables_dir, ("registrations",))), staging)
+    staged = spark.read.parquet(staging)
+    replace_table(vehicle_versions(staged), dimension)
+    replace_table(vehicle_version_facts(staged, spark.read.parquet(dimension)), fact)
+    return spark.read.parquet(fact)
+
+
+def monthly_brand_shares(staged: DataFrame) -> DataFrame:
+    """Each brand's share of a month's registrations beside its share twelve months earlier.
+
+    Spellings that differ only in case or trailing spaces are one brand, shown by the smallest; a missing brand is one too.
+    Lines collapse to a count for each spelling and month first.
+    """
+    calendar = REGISTRY_STAR.calendar
+    dated = staged.where(F.col("D_REG").between(F.lit(calendar.start), F.lit(calendar.end)))
+    counts = dated.groupBy("BRAND", F.trunc("D_REG", "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    folded = counts.withColumn("key", fold_case_trailing(F.col("BRAND")))
+    # Each count also stands twelve months later, as the one of the year before.
+    both = "inline(array(struct(month, n, 0L as earlier), struct(add_months(month, 12) as month, 0L as n, n as earlier)))"
+    months = folded.select("BRAND", "key", F.expr(both)).groupBy("key", "month").agg(F.min("BRAND").alias("brand"), F.sum("n").alias("n"), F.sum("earlier").alias("earlier"))
+    all_brands = Window.partitionBy("month")
+    spelling = F.min("brand").over(Window.partitionBy("key"))
+    before = F.sum("earlier").over(all_brands)
+    return months.select(
+        spelling.alias("brand"),
+        F.date_format("month", "yyyy-MM").alias("month"),
+        F.col("n").alias("registrations"),
+        (F.col("n") / F.nullif(F.sum("n").over(all_brands), F.lit(0))).alias("share"),
+        (F.col("earlier") / F.nullif(before, F.lit(0))).alias("share_year_before"),
+    ).where("registrations > 0")
+
+
+def brand_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly market share of every vehicle brand, with that of a year before."""
+    return monthly_brand_shares(staged_registry_rows(read_registry_sources(spark, tables_dir)))
+
+
+#: Days of one period of the survival table.
+PERIOD_DAYS = 30
+
+
+def reregistration_survival(staged: DataFrame) -> DataFrame:
+    """For each fuel, the share of vehicles without a new registration after each period of 30 days.
+
+    A spell runs from a day with a registration to the vehicle's next such day.  The last one of a vehicle is
+    still open on the latest date of all; it counts among those at risk until then and never as ended.  ``surviving``
+    is the Kaplan-Meier estimate.  Lines collapse to days first.
+    """
+    dated = staged.where(F.col("VIN").isNotNull() & F.col("D_REG").isNotNull())
+    fuel = F.max_by("FUEL", F.struct("src_file", "src_line")).alias("FUEL")
+    days = dated.groupBy("VIN", "D_REG").agg(fuel)
+    latest = dated.agg(F.max("D_REG").alias("latest"))
+    following = F.lead("D_REG").over(Window.partitionBy("VIN").orderBy("D_REG"))
+    # The latest date is a single row.
+    spells = days.withColumn("following", following).join(F.broadcast(latest))
+    length = F.datediff(F.coalesce("following", "latest"), "D_REG")
+    counted = spells.groupBy("FUEL", F.floor(length / PERIOD_DAYS).cast("int").alias("period")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("following").alias("ended")
+    )
+    # From here on there is a row for each fuel and period.
+    none = F.lit(0).cast("long")
+    every = counted.groupBy("FUEL").agg(F.max("period").alias("last")).select("FUEL", F.explode(F.sequence(F.lit(0), "last")).alias("period"), none.alias("n"), none.alias("ended"))
+    periods = counted.unionByName(every).groupBy("FUEL", "period").agg(F.sum("n").alias("n"), F.sum("ended").alias("ended"))
+    onwards = Window.partitionBy("FUEL").orderBy("period").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    so_far = Window.partitionBy("FUEL").orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    risky = periods.withColumn("at_risk", F.sum("n").over(onwards))
+    return risky.select("FUEL", "period", "at_risk", "ended", F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far).alias("surviving"))
+
+
+def vehicle_reregistration_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long vehicles of each fuel go without a new registration."""
+    held = scratch_dir(spark, "survival-staging")
+    staged = staged_registry_rows(read_registry_sources(spark, tables_dir, ("registrations",)))
+    staged.select("VIN", "D_REG", "FUEL", "src_file", "src_line").write.parquet(held)
+    return reregistration_survival(spark.read.parquet(held))

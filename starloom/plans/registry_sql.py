@@ -8,11 +8,11 @@ natural-key order with NULLs first, which is how ``assign_ids`` numbers them.
 
 from __future__ import annotations
 
-_COLUMNS = (
+COLUMNS = (
     "PERSON, REG_ADDR_KOATUU, OPER_CODE, OPER_NAME, D_REG, DEP_CODE, DEP, BRAND, MODEL, VIN, "
     "MAKE_YEAR, COLOR, KIND, BODY, PURPOSE, FUEL, CAPACITY, OWN_WEIGHT, TOTAL_WEIGHT, N_REG_NEW"
 )
-_COLUMNS_2020 = _COLUMNS.replace("VIN,", "NULL::VARCHAR AS VIN,")
+_COLUMNS_2020 = COLUMNS.replace("VIN,", "NULL::VARCHAR AS VIN,")
 
 _NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
@@ -53,11 +53,11 @@ _TYPED = {
     "OWN_WEIGHT": _num,
     "TOTAL_WEIGHT": _num,
 }
-_NAMES = [c.strip() for c in _COLUMNS.split(",")]
+_NAMES = [c.strip() for c in COLUMNS.split(",")]
 
 # Raw rows of both yearly tables, VIN NULL for the 2020 layout.
 REGISTRY_RAW_CTE = f"""raw AS (
-  SELECT src_file, src_line, {_COLUMNS} FROM registrations
+  SELECT src_file, src_line, {COLUMNS} FROM registrations
   UNION ALL
   SELECT src_file, src_line, {_COLUMNS_2020} FROM registrations_2020
 )"""
@@ -81,8 +81,11 @@ staged AS (
   FROM cleaned
 )"""
 
+# Staged rows without a cap.
+REGISTRY_ALL_STAGED_CTES = REGISTRY_STAGED_CTES.replace(" QUALIFY row_number() OVER (PARTITION BY src_file ORDER BY src_line) <= 2000000", "")
+
 REGISTRY_CELL_CLEANING_SQL = f"""WITH {REGISTRY_RAW_CTE}, {REGISTRY_CLEANED_CTE}
-SELECT src_file, src_line, {_COLUMNS} FROM cleaned"""
+SELECT src_file, src_line, {COLUMNS} FROM cleaned"""
 
 REGISTRY_DATE_PARSE_SQL = f"""WITH {REGISTRY_RAW_CTE},
 parsed AS (SELECT src_file, src_line, {_date("D_REG")} AS d_reg FROM raw)
@@ -106,7 +109,7 @@ WHERE v IS NOT NULL AND v <> '' AND CASE column_name
   ELSE {_num("v")} IS NULL END"""
 
 STAGE_REGISTRY_SQL = f"""WITH {REGISTRY_STAGED_CTES}
-SELECT {_COLUMNS} FROM staged"""
+SELECT {COLUMNS} FROM staged"""
 
 _LENGTHS = {
     "PERSON": 1,
@@ -139,17 +142,17 @@ FROM measured WHERE over_length_rows > 0"""
 REGISTRY_DUPLICATE_LINES_SQL = f"""WITH {REGISTRY_RAW_CTE},
 grouped AS (
   SELECT src_file, src_line,
-    min(src_line) OVER (PARTITION BY src_file, {_COLUMNS}) AS first_line
+    min(src_line) OVER (PARTITION BY src_file, {COLUMNS}) AS first_line
   FROM raw
 )
 SELECT src_file, src_line, first_line FROM grouped WHERE src_line > first_line"""
 
 REGISTRY_HEAD_PER_FILE_SQL = f"""WITH {REGISTRY_RAW_CTE}
-SELECT src_file, src_line, {_COLUMNS} FROM raw
+SELECT src_file, src_line, {COLUMNS} FROM raw
 QUALIFY row_number() OVER (PARTITION BY src_file ORDER BY src_line) <= 500"""
 
 REGISTRY_FILES_UNION_SQL = f"""WITH {REGISTRY_RAW_CTE}
-SELECT src_file, src_line, {_COLUMNS} FROM raw"""
+SELECT src_file, src_line, {COLUMNS} FROM raw"""
 
 # Natural keys of the ten registry dimensions, in fact-key order.
 _DIMS = {
@@ -313,3 +316,45 @@ fact AS (SELECT DEP_CODE, DEP, D_REG FROM staged WHERE D_REG BETWEEN DATE '2012-
 SELECT DEP_CODE, DEP, D_REG AS day, count(*) AS registrations,
   sum(count(*)) OVER (PARTITION BY DEP_CODE, DEP) / (SELECT count(*) FROM fact) AS centre_share
 FROM fact GROUP BY DEP_CODE, DEP, D_REG"""
+
+
+REGISTRY_FACT_VEHICLE_VERSIONS_SQL = f"""WITH lines AS (
+  WITH {REGISTRY_ALL_STAGED_CTES}
+  SELECT src_file, src_line, VIN, D_REG FROM staged
+  WHERE src_file <> 'reg_2020.csv' AND D_REG BETWEEN DATE '2012-01-01' AND DATE '2040-12-31'
+),
+versions AS ({DIM_VEHICLE_VERSIONS_SQL})
+SELECT src_file, src_line, l.VIN, D_REG, version, valid_from
+FROM lines l LEFT JOIN versions v ON l.VIN = v.VIN AND D_REG BETWEEN valid_from AND coalesce(valid_to, DATE '9999-12-31')"""
+
+BRAND_MARKET_SHARE_SQL = f"""WITH {REGISTRY_ALL_STAGED_CTES},
+lines AS (
+  SELECT BRAND, lower(rtrim(BRAND, ' ')) AS key, date_trunc('month', D_REG) AS m FROM staged
+  WHERE D_REG BETWEEN DATE '2012-01-01' AND DATE '2040-12-31'
+),
+names AS (SELECT key, min(BRAND) AS brand FROM lines GROUP BY key),
+counts AS (SELECT key, m, count(*) AS n FROM lines GROUP BY ALL),
+totals AS (SELECT m, sum(n) AS total FROM counts GROUP BY m)
+SELECT brand, strftime(c.m, '%Y-%m') AS month, c.n AS registrations, c.n / t.total AS share,
+  CASE WHEN e.total > 0 THEN coalesce(b.n, 0) / e.total END AS share_year_before
+FROM counts c JOIN names ON c.key IS NOT DISTINCT FROM names.key JOIN totals t ON t.m = c.m
+LEFT JOIN totals e ON e.m = c.m - INTERVAL 1 YEAR
+LEFT JOIN counts b ON b.key IS NOT DISTINCT FROM c.key AND b.m = c.m - INTERVAL 1 YEAR"""
+
+VEHICLE_REREGISTRATION_SURVIVAL_SQL = f"""WITH {REGISTRY_ALL_STAGED_CTES},
+days AS (
+  SELECT VIN, D_REG, FUEL FROM staged WHERE VIN IS NOT NULL AND D_REG IS NOT NULL AND src_file <> 'reg_2020.csv'
+  QUALIFY row_number() OVER (PARTITION BY VIN, D_REG ORDER BY src_file DESC, src_line DESC) = 1
+),
+spells AS (
+  SELECT FUEL, D_REG, lead(D_REG) OVER (PARTITION BY VIN ORDER BY D_REG) AS following, max(D_REG) OVER () AS latest FROM days
+),
+periods AS (SELECT FUEL, date_diff('day', D_REG, coalesce(following, latest)) // 30 AS p, following IS NOT NULL AS ended FROM spells),
+every AS (SELECT FUEL, unnest(range(max(p) + 1)) AS p FROM periods GROUP BY FUEL),
+counted AS (
+  SELECT e.FUEL, e.p, count(*) FILTER (s.p >= e.p) AS at_risk, count(*) FILTER (s.p = e.p AND ended) AS ended
+  FROM every e JOIN periods s ON s.FUEL IS NOT DISTINCT FROM e.FUEL GROUP BY ALL
+)
+SELECT FUEL, CAST(p AS INTEGER) AS period, at_risk, ended,
+  product(1 - ended / at_risk) OVER (PARTITION BY FUEL ORDER BY p) AS surviving
+FROM counted"""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import ISO_DATE_FORMATS, parse_date
 from starloom.functions.numbers import parse_money
+from starloom.functions.text import null_if_missing
 from starloom.operators.dimensions import lookup_dimension
 from starloom.operators.keys import lookup_key
 from starloom.operators.profiling import conflicting_copies, orphan_keys, repeated_keys
@@ -198,3 +199,36 @@ def revenue_by_month(listings: DataFrame, calendar: DataFrame) -> DataFrame:
 def rental_revenue_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue estimates of the listing export and its calendar."""
     return revenue_by_month(read_listings(spark, tables_dir), read_calendar(spark, tables_dir))
+
+
+def unbookable_gaps(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """Runs of free nights between two blocked ones that are shorter than the listing's minimum stay.
+
+    A night is blocked if any of its rows is not available, and a date without rows is neither free nor
+    blocked.  ``lost_revenue`` sums up each night's greatest price.  Rows collapse to nights first.
+    """
+    dated = calendar.withColumn("night", parse_date(F.col("date"), ISO_DATE_FORMATS)).where("night is not null")
+    price = parse_money(null_if_missing(F.col("price")))
+    nights = dated.groupBy("listing_id", "night").agg(F.every(F.col("available").eqNullSafe("t")).alias("free"), F.max(price).alias("price"))
+    by_date = Window.partitionBy("listing_id").orderBy("night")
+    # Nights of one run have the same distance to their rank among nights of their kind.
+    rank = F.row_number().over(Window.partitionBy("listing_id", "free").orderBy("night"))
+    neighbours = {"before": F.lag("free").over(by_date), "day_before": F.lag("night").over(by_date), "after": F.lead("free").over(by_date), "day_after": F.lead("night").over(by_date)}
+    runs = nights.select("*", F.date_sub("night", rank).alias("run"), *[c.alias(name) for name, c in neighbours.items()]).where("free")
+    starts = F.expr("not before and day_before = date_sub(night, 1)")
+    ends = F.expr("not after and day_after = date_add(night, 1)")
+    gaps = runs.groupBy("listing_id", "run").agg(
+        F.min("night").alias("first_night"),
+        F.count(F.lit(1)).cast("int").alias("nights"),
+        F.coalesce(F.sum("price"), F.lit(0.0)).alias("lost_revenue"),
+        F.bool_or(starts).alias("starts"),
+        F.bool_or(ends).alias("ends"),
+    )
+    stays = latest_listings(listings, "minimum_nights").withColumnRenamed("id", "listing_id")
+    short = gaps.where("starts and ends").join(stays, "listing_id").where("nights < minimum_nights")
+    return short.select("listing_id", "first_night", "nights", "minimum_nights", "lost_revenue")
+
+
+def rental_unbookable_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free nights that the minimum stay keeps anybody from booking."""
+    return unbookable_gaps(read_calendar(spark, tables_dir), read_listings(spark, tables_dir))

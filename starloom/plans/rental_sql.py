@@ -272,3 +272,36 @@ pairs AS (
     WHERE amenities LIKE '{%}')
 )
 SELECT id AS listing_id, dense_rank() OVER (ORDER BY amenity) AS amenity_id, amenity FROM pairs WHERE amenity <> ''"""
+
+
+RENTAL_UNBOOKABLE_GAPS_SQL = f"""WITH nights AS (
+  SELECT listing_id, CAST(date AS DATE) AS night, bool_and(available IS NOT DISTINCT FROM 't') AS free, max({_money("price")}) AS price
+  FROM calendar_days
+  WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(date AS DATE) IS NOT NULL
+  GROUP BY ALL
+),
+gaps AS (
+  SELECT b.listing_id, b.night + 1 AS first_night, min(a.night) AS ending
+  FROM nights b JOIN nights a ON a.listing_id = b.listing_id AND a.night > b.night AND NOT a.free
+  WHERE NOT b.free GROUP BY ALL
+),
+latest AS (
+  SELECT id, minimum_nights FROM listings_wide QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_scraped DESC) = 1
+)
+SELECT g.listing_id, first_night, CAST(ending - first_night AS INTEGER) AS nights, minimum_nights, coalesce(sum(price), 0) AS lost_revenue
+FROM gaps g JOIN latest ON id = g.listing_id JOIN nights n ON n.listing_id = g.listing_id AND night >= first_night AND night < ending
+WHERE ending - first_night < minimum_nights
+GROUP BY ALL HAVING count(*) = ending - first_night"""
+
+LISTING_COMPARABLES_SQL = f"""WITH latest AS (
+  SELECT id, {_tok("room_type")} AS room_type, accommodates, latitude, longitude, {_money(_tok("price"))} AS price
+  FROM listings_wide QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_scraped DESC) = 1
+),
+near AS (
+  SELECT a.id, b.price FROM latest a JOIN latest b ON a.room_type = b.room_type AND a.accommodates = b.accommodates AND a.id <> b.id
+  WHERE b.price IS NOT NULL AND a.latitude + a.longitude + b.latitude + b.longitude IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY pow(sin(radians(a.latitude - b.latitude) / 2), 2)
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(a.longitude - b.longitude) / 2), 2), b.id) <= 10
+)
+SELECT l.id, any_value(l.price) AS price, CAST(count(n.id) AS INTEGER) AS comparables, median(n.price) AS comparable_price
+FROM latest l LEFT JOIN near n ON n.id = l.id GROUP BY l.id"""
