@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_parts
 from starloom.functions.text import fold_case_trailing
-from starloom.operators.keys import assign_ids
+from starloom.operators.keys import assign_ids, number_rows
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
@@ -69,8 +69,8 @@ def calendar_dimension(
     )
 
 
-def row_dimension(
-    df: DataFrame, id_col: str = "id", order_by: Sequence[str] | None = None
-) -> DataFrame:
-    """Keyed table with one row per input row, repeats kept (no de-duplication)."""
-    return assign_ids(df, id_col=id_col, order_by=order_by)
+def row_dimension(df: DataFrame, order_by: Sequence[str], columns: Sequence[str], id_col: str = "id") -> DataFrame:
+    """``columns`` of every input row, repeats kept, keyed in the order of the source key ``order_by``."""
+    keys = {c: f"_sl_by_{c}" for c in order_by}
+    keyed = df.select(*[F.col(c).alias(name) for c, name in keys.items()], *columns)
+    return number_rows(keyed, list(keys.values()), id_col=id_col).drop(*keys.values())

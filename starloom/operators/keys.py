@@ -135,6 +135,26 @@ def assign_ids(
     return small.unionByName(big).select(F.col(id_col).cast("long").alias(id_col), *columns)
 
 
+def number_rows(df: DataFrame, order_by: Sequence[str], id_col: str = "id", small_rows: int = DEFAULT_SMALL_ROWS) -> DataFrame:
+    """Prepend ``id_col`` numbering the rows 1, 2, ... by ``order_by`` alone, NULLs first.
+
+    Rows that are equal in ``order_by`` must be copies of each other, so the numbering depends only on the data.
+    Other columns are carried along and never compared.  Copies sort by their place in the input,
+    so a large group of them is spread over partitions.  Tables with at most ``small_rows`` rows are
+    numbered by one ordered window.
+    """
+    if df.select(*order_by).limit(small_rows + 1).count() <= small_rows:
+        return df.select(F.row_number().over(Window.orderBy(*nulls_first(order_by))).cast("long").alias(id_col), "*")
+    checkpoint_root(df.sparkSession)
+    ordered = df.withColumn(_M, F.monotonically_increasing_id()).orderBy(*nulls_first([*order_by, _M])).drop(_M).checkpoint(eager=True)
+    placed = ordered.withColumn(_P, F.spark_partition_id()).withColumn(_M, F.monotonically_increasing_id())
+    before = F.sum("_sl_size").over(Window.orderBy(_P).rowsBetween(Window.unboundedPreceding, -1))
+    # One row per partition of the checkpointed data: a proven, small bound.
+    offsets = placed.groupBy(_P).agg(F.count(F.lit(1)).alias("_sl_size")).select(_P, F.coalesce(before, F.lit(0)).alias(_OFF))
+    position = F.col(_M) - F.shiftleft(F.col(_P).cast("long"), 33)
+    return placed.join(F.broadcast(offsets), _P).select((F.col(_OFF) + position + 1).alias(id_col), *df.columns)
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
     return df.limit(max_rows + 1).count() <= max_rows

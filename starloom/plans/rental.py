@@ -86,6 +86,9 @@ LISTING_STAGE_COLUMNS: tuple[str, ...] = (
     "longitude",
 ) + MONEY_COLUMNS
 
+# What tells the export's rows apart; rows equal here are copies.
+LISTING_KEY: tuple[str, ...] = ("id", "last_scraped")
+
 # Declared maximum text lengths, in characters, of the warehouse columns.
 RENTAL_LENGTHS: dict[str, int] = {
     "property_type": 30,
@@ -293,6 +296,7 @@ def apartment_dimension(
 ) -> DataFrame:
     """Type keys plus sizes per staged listing row having both types; bathrooms truncate."""
     rows = listings_stage.select(
+        *LISTING_KEY,
         "property_type",
         "room_type",
         F.col("accommodates").cast("int").alias("accommodates"),
@@ -303,21 +307,18 @@ def apartment_dimension(
     )
     rows = lookup_key(rows, property_types, ["property_type"], "property_type_id", id_col="id")
     rows = lookup_key(rows, room_types, ["room_type"], "room_type_id", id_col="id")
-    return row_dimension(
-        rows.select(
-            "property_type_id", "room_type_id", "accommodates", "bathrooms", "bedrooms", "beds", "square_feet"
-        )
-    )
+    sizes = ("accommodates", "bathrooms", "bedrooms", "beds", "square_feet")
+    return row_dimension(rows, LISTING_KEY, ("property_type_id", "room_type_id", *sizes))
 
 
 def location_dimension(listings_stage: DataFrame) -> DataFrame:
     """Keyed latitude and longitude, one row per staged listing row."""
-    return row_dimension(listings_stage.select("latitude", "longitude"))
+    return row_dimension(listings_stage.select(*LISTING_KEY, "latitude", "longitude"), LISTING_KEY, ("latitude", "longitude"))
 
 
 def price_dimension(listings_stage: DataFrame) -> DataFrame:
     """Keyed six prices, one row per staged listing row."""
-    return row_dimension(listings_stage.select(*MONEY_COLUMNS))
+    return row_dimension(listings_stage.select(*LISTING_KEY, *MONEY_COLUMNS), LISTING_KEY, MONEY_COLUMNS)
 
 
 def host_dimension(
@@ -351,12 +352,12 @@ def host_dimension(
     rows = lookup_key(rows, neighbourhoods, ["host_neighbourhood"], "host_neighbourhood_id", id_col="id")
     rows = rows.select(
         *[(F.col(c) == 1).alias(c) if c in FLAG_COLUMNS else F.col(c) for c in HOST_DIM_COLUMNS],
-        *(["host_id"] if keep_source_key else []),
+        "host_id",
+        F.md5("host_about").alias("about_digest"),
     )
-    dim = row_dimension(rows, order_by=list(HOST_DIM_COLUMNS))
-    if keep_source_key:
-        return dim.select("id", "host_id", *HOST_DIM_COLUMNS)
-    return dim
+    # A host's rows may differ; a digest stands in for the long text there.
+    order = ["host_id", *(c for c in HOST_DIM_COLUMNS if c != "host_about"), "about_digest"]
+    return row_dimension(rows, order, (*(["host_id"] if keep_source_key else []), *HOST_DIM_COLUMNS))
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

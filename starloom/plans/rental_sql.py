@@ -2,8 +2,8 @@
 
 Each constant is a complete query over the stored tables registered as views
 under their own names (``listings_wide``, ``calendar_days``).  Tests run them
-in DuckDB and compare with the Spark jobs.  Ids follow the order of the
-output columns with NULLs first, which is how ``assign_ids`` numbers rows.
+in DuckDB and compare with the Spark jobs.  Ids follow the members' order, or
+the order of the export's keys in tables with a row for each listing, NULLs first.
 """
 
 from __future__ import annotations
@@ -110,25 +110,25 @@ DIM_HOSTS_SINCE_SQL = """SELECT CAST(row_number() OVER (ORDER BY d) AS BIGINT) A
 FROM (SELECT CAST(unnest(generate_series(DATE '2008-01-01', DATE '2016-01-01', INTERVAL 1 DAY)) AS DATE) AS d)"""
 
 
-def _numbered(select: str, columns: list[str]) -> str:
-    order = ", ".join(f"{c} NULLS FIRST" for c in columns)
+def _numbered(select: str, columns: list[str], key: tuple[str, ...] = ("listing_id", "last_scraped")) -> str:
+    order = ", ".join(f"{c} NULLS FIRST" for c in key)
     return f"SELECT row_number() OVER (ORDER BY {order}) AS id, {', '.join(columns)} FROM ({select})"
 
 
 _APT_COLS = ["property_type_id", "room_type_id", "accommodates", "bathrooms", "bedrooms", "beds", "square_feet"]
 DIM_APARTMENT_SQL = f"""WITH {_STAGED}
 {_numbered(
-    "SELECT p.id AS property_type_id, r.id AS room_type_id, CAST(accommodates AS INTEGER) AS accommodates, "
+    "SELECT l.id AS listing_id, last_scraped, p.id AS property_type_id, r.id AS room_type_id, CAST(accommodates AS INTEGER) AS accommodates, "
     "CAST(trunc(bathrooms) AS INTEGER) AS bathrooms, CAST(trunc(bedrooms) AS INTEGER) AS bedrooms, "
     "CAST(trunc(beds) AS INTEGER) AS beds, square_feet FROM listings l "
     "JOIN property_types p ON l.property_type = p.property_type JOIN room_types r ON l.room_type = r.room_type",
     _APT_COLS)}"""
 
 DIM_LOCATION_SQL = f"""WITH {LISTINGS_STAGE_CTE}
-{_numbered("SELECT latitude, longitude FROM listings", ["latitude", "longitude"])}"""
+{_numbered("SELECT id AS listing_id, last_scraped, latitude, longitude FROM listings", ["latitude", "longitude"])}"""
 DIM_LISTINGS_SQL = DIM_LOCATION_SQL
 DIM_LISTING_PRICE_SQL = f"""WITH {LISTINGS_STAGE_CTE}
-{_numbered("SELECT " + ", ".join(_MONEY) + " FROM listings", _MONEY)}"""
+{_numbered("SELECT id AS listing_id, last_scraped, " + ", ".join(_MONEY) + " FROM listings", _MONEY)}"""
 
 _HOST_DIM = [
     "host_name", "host_since_id", "host_response_time_id", "host_neighbourhood_id", "host_about",
@@ -141,7 +141,7 @@ _SINCE_DATE = (
 )
 
 
-def _hosts_rows(date_match: str, source_key: bool) -> str:
+def _hosts_rows(date_match: str) -> str:
     if date_match == "date":
         since = (
             f"CAST(date_diff('day', DATE '2008-01-01', {_SINCE_DATE}) + 1 AS BIGINT)"
@@ -155,12 +155,11 @@ def _hosts_rows(date_match: str, source_key: bool) -> str:
             "CAST(c.year AS VARCHAR) || '-' || CAST(c.month AS VARCHAR) || '-' || CAST(c.day AS VARCHAR)"
         )
         date_filter = ""
-    key = ", h.host_id" if source_key else ""
     return (
         f"SELECT h.host_name, {since} AS host_since_id, rt.id AS host_response_time_id, "
         "nb.id AS host_neighbourhood_id, h.host_about, h.host_response_rate, h.host_acceptance_rate, "
         "h.host_is_superhost = 1 AS host_is_superhost, h.host_has_profile_pic = 1 AS host_has_profile_pic, "
-        f"h.host_identity_verified = 1 AS host_identity_verified{key} "
+        f"h.host_identity_verified = 1 AS host_identity_verified, h.host_id "
         f"FROM hosts h {date_join} "
         "JOIN response_times rt ON h.host_response_time = rt.host_response_time "
         "JOIN neighbourhoods nb ON h.host_neighbourhood = nb.host_neighbourhood "
@@ -168,10 +167,11 @@ def _hosts_rows(date_match: str, source_key: bool) -> str:
     )
 
 
-DIM_HOSTS_SQL = f"WITH {_STAGED}\n{_numbered(_hosts_rows('date', False), _HOST_DIM)}"
-DIM_HOSTS_TEXT_DATE_MATCH_SQL = f"WITH {_STAGED}\n{_numbered(_hosts_rows('text', False), _HOST_DIM)}"
+_HOST_KEY = ("host_id", *(c for c in _HOST_DIM if c != "host_about"), "md5(host_about)")
+DIM_HOSTS_SQL = f"WITH {_STAGED}\n{_numbered(_hosts_rows('date'), _HOST_DIM, _HOST_KEY)}"
+DIM_HOSTS_TEXT_DATE_MATCH_SQL = f"WITH {_STAGED}\n{_numbered(_hosts_rows('text'), _HOST_DIM, _HOST_KEY)}"
 DIM_HOSTS_WITH_SOURCE_KEY_SQL = f"""WITH {_STAGED}
-SELECT id, host_id, {", ".join(_HOST_DIM)} FROM ({_numbered(_hosts_rows('date', True), _HOST_DIM + ["host_id"])})"""
+{_numbered(_hosts_rows('date'), ["host_id", *_HOST_DIM], _HOST_KEY)}"""
 
 RENTAL_WAREHOUSE_SQL = f"""WITH {_STAGED}
 SELECT 'DimPropertyType' AS table_name, count(*) AS row_count FROM property_types
@@ -184,7 +184,7 @@ UNION ALL SELECT 'DimApartment', count(*) FROM listings l
 UNION ALL SELECT 'DimListings', count(*) FROM listings
 UNION ALL SELECT 'DimLocation', count(*) FROM listings
 UNION ALL SELECT 'DimListingPrice', count(*) FROM listings
-UNION ALL SELECT 'DimHosts', count(*) FROM ({_hosts_rows('date', False)})"""
+UNION ALL SELECT 'DimHosts', count(*) FROM ({_hosts_rows('date')})"""
 
 _LIMITS = {
     "property_type": 30,
@@ -213,7 +213,7 @@ _LENGTH_TABLES = {
 }
 
 RENTAL_WAREHOUSE_INTEGRITY_SQL = f"""WITH {_STAGED},
-dim_hosts AS ({_hosts_rows('date', False)}),
+dim_hosts AS ({_hosts_rows('date')}),
 found AS (
   {" UNION ALL ".join(
       f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'too_long' AS rule, "

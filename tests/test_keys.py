@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import calendar_dimension, composite_dimension, folded_dimension
-from starloom.operators.keys import assign_ids, lookup_key
+from starloom.operators.keys import assign_ids, lookup_key, number_rows
 
 
 def rows_of(df):
@@ -93,3 +93,12 @@ def test_folded_dimension(spark):
     dim = folded_dimension(df, ["BRAND", "MODEL"])
     assert rows_of(dim.where(F.col("BRAND").isNotNull())) == [(2, " BERVEL", "m"), (3, "BERVEL", "M")]
     assert dim.where(F.col("BRAND").isNull()).first().ID == 1
+
+
+def test_rows_are_numbered_by_their_key_alone(spark):
+    df = make_rows(spark).distinct().withColumn("note", F.concat_ws("-", "k", "y"))
+    df = df.unionByName(spark.createDataFrame([("hot", 0.0, 0, "copy")] * 900, df.schema))
+    small = rows_of(number_rows(df, ["y", "k", "x"]))
+    large = rows_of(number_rows(df.repartition(6), ["y", "k", "x"], small_rows=0))
+    assert small == large
+    assert [r[0] for r in small] == list(range(1, df.count() + 1))
