@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text bytes handled at once in one task; a longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+#: Text bytes handled at once in one task, which takes some hundred times their memory; a longer text is a slice of its own.
+SLICE_BYTES = 1 << 20
 
 #: The six ASCII white-space bytes that separate words.
 SPACES = np.zeros(256, dtype=bool)

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrow_text import spread_out, text_slices
+from starloom.llm.arrow_text import SLICE_BYTES, spread_out, text_slices
 from starloom.llm.rolling_hash import RollingHash, sliding_minimum
 from starloom.session import scratch_dir
 
@@ -43,9 +43,6 @@ RUNS_TOGETHER = 50_000
 #: Bytes of run texts that a task gathers before it sorts their suffixes.
 SORTED_AT_ONCE = 1 << 20
 
-#: Text bytes handled at once; work on them takes some hundred times their memory.
-SLICE_BYTES = 1 << 20
-
 
 def overlapping_slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, int]]:
     """``text_slices`` with longer texts cut into parts, and the place where a part starts.
@@ -197,7 +194,7 @@ def repeated_spans(texts: DataFrame, length: int, keep_first: bool = False) -> D
     compared = compared.groupBy("row_id").agg(F.collect_list(F.struct("start", "n", "token", "shares", "open")).alias("runs"))
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_slices(batches, limit=SLICE_BYTES):
+        for rows, data, bounds in text_slices(batches):
             lists = rows.column("runs")
             wanted = lists.flatten()
             text = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
@@ -277,7 +274,7 @@ def remove_repeats(docs: DataFrame, length: int, keep_first: bool = False) -> Da
     spans = repeated_spans(keyed.select("row_id", "text", *(["doc_id"] if keep_first else [])), length, keep_first)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_slices(batches, limit=SLICE_BYTES):
+        for rows, data, bounds in text_slices(batches):
             lists = rows.column("spans")
             text = np.repeat(np.arange(len(rows)), lists.value_lengths().fill_null(0).to_numpy())
             found = lists.flatten()

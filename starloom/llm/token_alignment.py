@@ -28,8 +28,8 @@ from starloom.llm.prefix_bpe import byte_symbols
 from starloom.llm.token_encoder import Remembered
 from starloom.session import scratch_dir
 
-#: Text bytes aligned at once, and those whose pairs are listed together.
-SLICE_BYTES, BLOCK_BYTES = 1 << 20, 24 << 20
+#: Text bytes whose pairs are listed together.
+BLOCK_BYTES = 24 << 20
 
 #: Distinct pieces whose alignment one Python worker remembers: as many recent ones, and as many older.
 REMEMBERED_PIECES = 150_000
@@ -265,7 +265,7 @@ def align_tokens(docs: DataFrame, byte_spec: bytes, piece_model: bytes) -> DataF
             numbers = pa.array(np.arange(len(listed.texts), dtype=np.int32))
             return batch(len(numbers), {"pair": pa.array(list(listed.numbers), pa.int64()), "number": numbers, "texts": pa.array(listed.texts)})
 
-        for rows, data, bounds in text_slices(batches, limit=SLICE_BYTES):
+        for rows, data, bounds in text_slices(batches):
             doc_type = rows.column("doc_id").type
             found, links, offsets = aligner.align(data, bounds, listed)
             links = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(links, pa.int32()))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from starloom.llm.arrow_text import spread_out
 
 #: Pieces whose ids one Python worker remembers: as many recent ones, and as many older.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 _ENCODERS: dict[str, TextEncoder] = {}
 

@@ -71,7 +71,6 @@ def test_alignment_equals_brute_force(spark, documents, texts, definitions, monk
     alphabet = ["a", "B", "é", "日", "　", " ", "▁", " ", "  ", "\n", "\t", "\0", "🙂", "́", "<s>", "<0x0A>", "<|endoftext|>", "ing", "'s", "12"]
     made_up = [(2 * 10**6 + i, "".join(draw.choices(alphabet, k=draw.randrange(1, 30)))) for i in range(600)]
     docs = documents.unionByName(spark.createDataFrame(made_up, documents.schema)).withColumn("n_a", F.lit("clash"))
-    monkeypatch.setattr(token_alignment, "SLICE_BYTES", 30_000)
     monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 100_000)
     found = align_tokens(docs, *definitions)
     assert found.columns == COLUMNS
