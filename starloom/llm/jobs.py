@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,8 @@ PAGE_RULES = [
     url_cascade.UrlRule("com", "/de/", "block"),
 ]
 
-#: Key of the surrogates where none is set in ``SURROGATE_KEY``; set your own for private data.
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "starloom")
+#: Secret key of the surrogates; without one in ``SURROGATE_KEY``, every process draws its own, and its surrogates differ.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
 
 
 def tokenizer_definition(name: str) -> str:
