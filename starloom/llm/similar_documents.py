@@ -10,8 +10,8 @@
    What is connected then need not meet again: only sets outside the cluster's
    largest component meet all others, in a second join.
 
-The rule for links is exact.  A link is lost only if two sets share no key, which for a
-link at the threshold itself happens about once in 600,000 times, and far less often for closer ones.
+The rule for links is exact.  A link is lost only if two sets share no key.  For a link at a
+threshold of 85 % itself that happens about once in a billion times, and far less often for closer ones.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from starloom.llm.shingle_sets import shingle_sets
 from starloom.operators.graph import connected_components
 from starloom.session import scratch_dir
 
-#: Random orders of all shingles, and as many keys for each set.
-ORDERS, SEED = 128, 5
+#: Random orders of all shingles, and keys for each set.  The more orders, the less the keys' chances depend on each other.
+ORDERS, KEYS, SEED = 384, 128, 5
 
 #: How often a key agrees between two sets that are just similar enough, at least.
 KEY_SHARE = 0.2
@@ -43,6 +43,9 @@ BLOCK_SHINGLES = 1_500_000
 #: Shingles of the sets that visit all blocks of their cluster, on average.
 VISITOR_SHINGLES = 100_000
 
+#: Chosen documents that are sent to all tasks, at most; for more of them, the texts are shuffled instead.
+SENT_ROWS = 500_000
+
 #: SQL: the blocks in which a set is joined first.
 BLOCK_MEETINGS = """
     if(pmod(xxhash64(set_id, 1), total) < {visitors},
@@ -77,8 +80,8 @@ def signature_keys(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple
     for k, factor in enumerate(factors):
         np.multiply(sets, factor, out=placed)
         least[k] = mixed(np.minimum.reduceat(placed, offsets[filled]), k)
-    keys = [mixed(least[draw.choice(ORDERS, together, replace=False)].sum(axis=0, dtype=np.uint64), k) for k in range(ORDERS)]
-    return np.concatenate(keys), np.tile(filled, ORDERS)
+    keys = [mixed(least[draw.choice(ORDERS, together, replace=False)].sum(axis=0, dtype=np.uint64), k) for k in range(KEYS)]
+    return np.concatenate(keys), np.tile(filled, KEYS)
 
 
 def combined(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +168,9 @@ def similar_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def join_meetings(chosen: DataFrame, name: str) -> DataFrame:
         """Links between the sets that have one of their ``meetings`` in common."""
-        listed = texts.join(chosen.select("doc_id", "cluster", "meetings"), "doc_id")
+        chosen = chosen.select("doc_id", "cluster", "meetings")
+        # Left to itself, Spark shuffles all texts before it sees how few documents are chosen.
+        listed = texts.join(F.broadcast(chosen) if chosen.count() <= SENT_ROWS else chosen, "doc_id")
         listed = listed.mapInArrow(list_sets, "cluster long, meetings array<long>, set_id long, items array<long>")
         met = listed.select("cluster", F.explode("meetings").alias("meeting"), "set_id", "items").groupBy("cluster", "meeting")
         met.applyInPandas(join_sets, "src long, dst long").write.parquet(f"{root}/{name}")
