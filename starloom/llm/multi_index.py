@@ -177,12 +177,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10, centroids
     that picks the queries.  A query is not its own neighbour.  Every vector is
     indexed; of equal vectors only those with the ``k`` + 1 smallest ids can be
     among the nearest, so the others need no search.  Ties go to the smaller
-    ``vec_id``.  Null, zero and non-finite vectors take no part, and no vectors
-    give no rows.
+    ``vec_id``.  Rows that repeat both id and vector count once.  Null, zero and
+    non-finite vectors take no part, and no vectors give no rows.
     """
     spark = vectors.sparkSession
     root = scratch_dir(spark, "multi-index")
-    valid_vectors(vectors).write.parquet(f"{root}/vectors")
+    valid_vectors(vectors).distinct().write.parquet(f"{root}/vectors")
     everything = spark.read.parquet(f"{root}/vectors")
     sample = everything.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FITTED_ON).toPandas()
     if sample.empty:

@@ -32,6 +32,14 @@ def test_neighbours_of_an_empty_table(spark):
     assert nearest_neighbours(none, "true").count() == 0
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [1.0 + i // 20, 2.0]) for i in range(40)] * 15
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest_neighbours(vectors, "vec_id % 20 = 0", k=4).collect()
+    expected = {(q, n, q + n, 0.0) for q in (0, 20) for n in range(1, 5)}
+    assert len(found) == 8 and {tuple(r) for r in found} == expected
+
+
 def test_shards_hold_every_record_once(spark, documents):
     written = write_shuffled(documents, scratch_dir(spark, "test-shards"), n_shards=7, seed=3, bucket_bytes=50_000)
     rows = written.select("doc_id", "text", "shard", "slot").collect()
