@@ -1,7 +1,9 @@
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 
+from starloom.llm import jobs
 from starloom.llm.multi_index import nearest_neighbours
 from starloom.llm.shard_shuffle import write_shuffled
 from starloom.llm.url_cascade import UrlRule, judge_urls
@@ -72,3 +74,22 @@ def test_longest_rule_decides(spark):
     pages = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases + many)], "page_id long, url string")
     found = {r.page_id: (r.url, r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, rules).collect()}
     assert found == dict(enumerate(cases + many))
+
+
+def judged(url):
+    """Host, path, rule and verdict of one address, by trying all rules."""
+    rest = (url or "").partition("://")[2]
+    host = re.split("[/?#]", rest)[0]
+    path = re.split("[?#]", rest[len(host) :])[0]
+    host = re.sub("[A-Z]", lambda m: m[0].lower(), host)
+    rules = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+    fitting = [r for r in rules if f".{host}".endswith("." + r.partition("/")[0]) and path.startswith(r[r.index("/") :])]
+    rule = max(fitting, key=len, default=None)
+    return host, path, rule, rules.get(rule, "allow")
+
+
+def test_page_verdicts_equal_trying_all_rules(spark, tables, odd_tables):
+    for folder in (tables, odd_tables):
+        pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url").collect()
+        found = jobs.page_verdicts(spark, folder).collect()
+        assert Counter(map(tuple, found)) == Counter((r.page_id, *judged(r.url)) for r in pages)
