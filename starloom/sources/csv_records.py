@@ -45,14 +45,14 @@ def _numbered_lines(spark: SparkSession, path: str, file_col: str) -> DataFrame:
         (F.length(value) - F.length(F.replace(value, F.lit('"'), F.lit("")))).alias("quotes"),
         value.isin("", "\r").alias("blank"),
         "value",
-    ).write.parquet(root)
+    ).write.option("compression", "zstd").parquet(root)
     lines = spark.read.parquet(root).withColumn("flips", F.col("quotes") % 2 == 1)
     # One row for each block; its lines have neighbouring ids, in order.
     blocks = lines.groupBy("file", "part", "block").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"), F.max(F.col("flips") | F.col("blank")).alias("odd"))
     part = Window.partitionBy("file", "part")
     before = F.sum("n").over(part.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.select("file", "part", "block", (F.coalesce(before, F.lit(0)) - F.col("first")).alias("shift"), F.max("odd").over(part).alias("odd"))
-    return lines.join(blocks, ["file", "part", "block"]).select("file", "part", (F.col("id") + F.col("shift")).alias("line"), "flips", "blank", "odd", "value")
+    return lines.join(F.broadcast(blocks), ["file", "part", "block"]).select("file", "part", (F.col("id") + F.col("shift")).alias("line"), "flips", "blank", "odd", "value")
 
 
 def _joined_records(lines: DataFrame) -> DataFrame:
@@ -90,17 +90,16 @@ def read_numbered_csv(spark: SparkSession, path: str, file_col: str = "src_file"
     lines = _numbered_lines(spark, path, file_col)
     plain = lines.where(~F.col("odd")).select("file", "part", F.col("line").alias("place"), F.col("value").alias("record"))
     root = scratch_dir(spark, "csv-records")
-    records = plain.unionByName(_joined_records(lines.where("odd")))
+    _joined_records(lines.where("odd")).write.parquet(root)
+    records = plain.unionByName(spark.read.parquet(root))
     ending = F.col("record").endswith("\r")
     records = records.withColumn("record", F.when(ending, F.expr("substr(record, 1, length(record) - 1)")).otherwise(F.col("record")))
-    records.write.parquet(root)
-    records = spark.read.parquet(root)
     # One row for each part of a file.
     parts = records.groupBy("file", "part").agg(F.count(F.lit(1)).alias("n"), F.max(F.when(F.col("place") == 0, F.col("record"))).alias("header"))
     by_name = Window.partitionBy("file").orderBy(F.length("part"), "part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("file", "part", "header", F.coalesce(F.sum(F.col("n") - 1).over(by_name), F.lit(0)).alias("before"))
     headers = sorted(row.header for row in parts.select("header").distinct().collect())
-    numbered = records.where("place > 0").join(parts, ["file", "part"]).withColumn("record_no", F.col("before") + F.col("place"))
+    numbered = records.where("place > 0").join(F.broadcast(parts), ["file", "part"]).withColumn("record_no", F.col("before") + F.col("place"))
     if first is not None:
         numbered = numbered.where(F.col("record_no") <= first)
     out = None
