@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.operators.head import head_per_file
 from starloom.operators.keys import DEFAULT_BROADCAST_ROWS, assign_ids, fits_broadcast
 from starloom.operators.profiling import repeated_lines
-from starloom.operators.star import StarSpec, build_calendar, build_fact
+from starloom.operators.star import DimensionSpec, StarSpec, all_members, build_calendar, build_fact
 from starloom.plans.registry import (
     LOADED_ROWS,
     REGISTRY_COLUMNS,
@@ -29,7 +29,7 @@ from starloom.plans.registry import (
     write_staging,
     write_star,
 )
-from starloom.plans.runs import StepLog, fingerprint, rows_fingerprint
+from starloom.plans.runs import StepLog, fingerprint, rows_fingerprint, run_concurrently
 from starloom.session import scratch_dir
 from starloom.sources.archives import decode_zipped_csv, split_archive_records
 from starloom.sources.csv import read_delimited_layouts, write_csv
@@ -216,7 +216,8 @@ def merge_into_star(
 
     Each dimension gains only the tuples it lacks (null-safe, exact), with
     ids continuing densely after its current maximum; existing members keep
-    their ids.  The fact is stored partitioned by ``partition_col`` (the
+    their ids.  All dimensions' new tuples come from one pass over the rows, which
+    should be stored rather than computed anew.  The fact is stored partitioned by ``partition_col`` (the
     source file, or a stream's batch id) and the partitions present in the
     new rows are replaced, so merging the same input again changes nothing.
     """
@@ -224,9 +225,15 @@ def merge_into_star(
     calendar_path = table_path(target, spec.calendar.table)
     if not path_exists(spark, calendar_path):
         replace_table(build_calendar(spark, spec), calendar_path)
-    for d in spec.dimensions:
+    found = all_members(staged_new, spec)
+    # Not "_members", which belongs to the star's first load.
+    members_path = table_path(target, "_new_members")
+    replace_table(found, members_path, partition_by=["_sl_dim"])
+    new_members = spark.read.schema(found.schema).parquet(members_path)
+
+    def add_members(d: DimensionSpec) -> None:
         path = table_path(target, d.table)
-        candidates = staged_new.select(*d.columns).distinct()
+        candidates = new_members.where(F.col("_sl_dim") == d.table).select(*d.columns)
         if path_exists(spark, path):
             existing = spark.read.parquet(path)
             members = existing.select(*[F.col(c).alias(f"_sl_e_{c}") for c in d.columns])
@@ -236,6 +243,8 @@ def merge_into_star(
             fresh, top = candidates, 0
         added = assign_ids(fresh, id_col=spec.id_col, start=top + 1, unique=True)
         added.write.mode("append").parquet(path)
+
+    run_concurrently([lambda d=d: add_members(d) for d in spec.dimensions])
     dims = {t: spark.read.parquet(table_path(target, t)) for t in spec.tables[:-1]}
     fact = build_fact(staged_new, dims, spec, broadcast_rows=broadcast_rows, lineage=(partition_col,))
     (
