@@ -95,15 +95,17 @@ def load_fact_stream(
 ) -> StreamingQuery:
     """Start loading the registry star from rows arriving in ``landing``.
 
-    Each micro-batch is staged, adds the dimension members it brings (new
-    ids continue after each dimension's maximum, existing ids never change),
-    and writes its fact rows under its batch id, so a replayed batch
-    replaces rather than doubles them.
+    Each micro-batch is staged once in ``<target>/stg_reestr``, adds the dimension
+    members it brings (new ids continue after each dimension's maximum, existing
+    ids never change), and writes its fact rows.  Both go under its batch id, so a
+    replayed batch replaces rather than doubles them.
     """
     from starloom.plans.registry_loads import merge_into_star
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        staged = stage_rows_with_rejects(batch).drop("rejected_cells")
+        staged_path = table_path(target, "stg_reestr")
+        _write_batch(stage_rows_with_rejects(batch).drop("rejected_cells"), staged_path, batch_id)
+        staged = spark.read.parquet(f"{staged_path}/batch={batch_id}")
         staged = staged.withColumn("batch", F.lit(batch_id).cast("long"))
         merge_into_star(staged, target, spec, partition_col="batch")
 
