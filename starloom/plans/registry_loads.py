@@ -59,13 +59,14 @@ def write_registry_files(df: DataFrame, root: str) -> None:
     Rows are range-partitioned on (file, line) and sorted within partitions,
     so each file's parts hold its lines in order without any task holding a
     whole file; adaptive execution fits the number of parts to the data.
+    Parts are compressed, since the text repeats itself a lot.
     ``src_line`` is written as the first column so line numbers survive the
     round trip.
     """
     ordered = df.repartitionByRange("src_file", "src_line").sortWithinPartitions(
         "src_file", "src_line"
     )
-    write_csv(ordered, root, sep=";", partition_by=["src_file"])
+    write_csv(ordered, root, sep=";", partition_by=["src_file"], compression="gzip")
 
 
 def registry_files_union(

@@ -118,9 +118,13 @@ def write_csv(
     path: str,
     sep: str = ",",
     partition_by: Sequence[str] | None = None,
+    compression: str = "none",
 ) -> None:
-    """Write headered delimited text without an index column, replacing ``path``."""
-    writer = df.write.mode("overwrite").options(**_WRITE_OPTIONS).option("sep", sep)
+    """Write headered delimited text without an index column, replacing ``path``.
+
+    Readers recognise ``compression``, such as ``gzip``, by the names of the files.
+    """
+    writer = df.write.mode("overwrite").options(**_WRITE_OPTIONS).option("sep", sep).option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
