@@ -33,25 +33,21 @@ def repeated_lines(
     """Lines equal to an earlier line of the same file on every column (NULL equals NULL).
 
     Returns ``file_col``, ``line_col`` and ``first_line``, the smallest line
-    of the equal group; first occurrences are not listed.  Lines are counted
-    by file and a hash of their columns first; only lines whose hash repeats
-    are compared column by column, with NULL equal to NULL.
+    of the equal group; first occurrences are not listed.  A line is known by
+    the SHA-256 digest of its file and columns, so its text never leaves the
+    task that reads it, however many lines repeat.
     """
-    keys = [file_col, *columns]
-    df = _with_repeats(df.select(*keys, line_col), F.col(file_col), F.xxhash64(*columns))
+    # JSON names every cell and leaves out those that are NULL, so different lines have different texts.
+    text = F.to_json(F.struct(file_col, *columns))
+    lines = df.select(file_col, line_col, F.unhex(F.sha2(text, 256)).alias("_sl_digest"))
     groups = (
-        df.groupBy(*keys)
+        lines.groupBy("_sl_digest")
         .agg(F.min(line_col).alias("first_line"), F.count(F.lit(1)).alias("_sl_n"))
         .where(F.col("_sl_n") > 1)
-        .select(*[F.col(c).alias(f"_sl_g_{c}") for c in keys], "first_line")
+        .drop("_sl_n")
     )
-    cond = None
-    for c in keys:
-        term = F.col(c).eqNullSafe(F.col(f"_sl_g_{c}"))
-        cond = term if cond is None else cond & term
     return (
-        df.select(*keys, line_col)
-        .join(groups, cond)
+        lines.join(groups, "_sl_digest")
         .where(F.col(line_col) > F.col("first_line"))
         .select(file_col, line_col, "first_line")
     )
