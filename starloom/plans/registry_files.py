@@ -22,7 +22,7 @@ def stage_registry_files(spark: SparkSession, files: str, target: str | None = N
     records = read_numbered_csv(spark, files, first=first).withColumnRenamed("record_no", "src_line")
     staging, quarantine = table_path(target, "stg_reestr_files"), table_path(target, "stg_reestr_files_quarantine")
     staged = stage_rows_with_rejects(align_registry(records)).withColumnRenamed("src_line", "record_no")
-    replace_table(staged, staging, partition_by=["src_file"])
+    replace_table(staged, staging)
     staged = spark.read.parquet(staging)
     cells = staged.where(F.size("rejected_cells") > 0).select("src_file", "record_no", F.explode("rejected_cells").alias("cell"))
     replace_table(cells.where("cell.reason = 'unreadable'").select("src_file", "record_no", "cell.column_name", "cell.raw_value"), quarantine)

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import distinct_tuples
-from starloom.plans.registry import REGISTRY_STAR, read_star, stage_rows_with_rejects, star_violations
+from starloom.plans.registry import REGISTRY_STAR, read_staging, read_star, stage_rows_with_rejects, star_violations, write_staging
 from starloom.plans.registry_loads import merge_into_star
 from starloom.streaming.registry_stream import REGISTRY_LANDING_SCHEMA, load_fact_stream
 
@@ -42,3 +42,8 @@ def test_a_merge_reads_its_rows_twice_whatever_the_number_of_dimensions(spark, w
     star = read_star(spark, workdir)
     assert star["DimCarBrand"].count() == distinct_tuples(staged, ["BRAND", "MODEL"]).count() == 2
     assert star[REGISTRY_STAR.fact_table].count() == 40
+
+
+def test_staging_keeps_a_file_name_that_looks_like_a_number(spark, workdir):
+    staging, _ = write_staging(lines(spark, 0, 5).withColumn("src_file", F.lit("2020")), workdir)
+    assert {r.src_file for r in read_staging(spark, staging).collect()} == {"2020"}
