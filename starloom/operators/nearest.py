@@ -20,6 +20,9 @@ FINEST = 20
 #: Bits for a cube's place along one axis.
 AXIS_BITS = 21
 
+#: Queries whose entries one task compares, on average; each may meet several hundred.
+QUERIES_TOGETHER = 1_000
+
 
 def _cube(level: Column) -> Column:
     """One number for the cube that holds a point at ``level``."""
@@ -40,6 +43,15 @@ def nearest_on_sphere(queries: DataFrame, entries: DataFrame, k: int, within: Se
     Returns ``query_id`` and ``rank`` from 1 with all columns of the entry; at equal distance the smaller id comes
     first.  Rows without a position take no part.
     """
+    # Cubes are few bytes but meet many entries, so the number of tasks follows that of the queries.
+    # With fewer than Spark's default, a join would deal its rows anew, by their bytes; a broadcast would ignore it.
+    spark = queries.sparkSession
+    groups = queries.count() // QUERIES_TOGETHER
+    tasks = max(groups + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def dealt(cubes: DataFrame) -> DataFrame:
+        return cubes.repartition(tasks, *within, "_level", "_cube") if groups else cubes
+
     placed = "latitude is not null and longitude is not null"
     # At one position only the smallest ids can be among the nearest.
     spot = Window.partitionBy(*within, "latitude", "longitude").orderBy("id")
@@ -49,8 +61,8 @@ def nearest_on_sphere(queries: DataFrame, entries: DataFrame, k: int, within: Se
     crowded = leveled.groupBy(*within, "_level", "_cube").count().where(F.col("count") > k).drop("count")
 
     wanted = _with_point(queries.where(placed)).select(F.col("id").alias("query_id"), *within, F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "_point")
-    own = wanted.select("query_id", *within, "_point", levels).withColumn("_cube", _cube(F.col("_level")))
-    finest = own.join(crowded, [*within, "_level", "_cube"]).groupBy("query_id").agg(F.max("_level").alias("_level"))
+    own = dealt(wanted.select("query_id", *within, "_point", levels).withColumn("_cube", _cube(F.col("_level"))).drop("_point"))
+    finest = own.join(crowded.hint("merge") if groups else crowded, [*within, "_level", "_cube"]).groupBy("query_id").agg(F.max("_level").alias("_level"))
     around = [(dx << 2 * AXIS_BITS) + (dy << AXIS_BITS) + dz for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
     searched = (
         wanted.join(finest, "query_id", "left")
@@ -59,7 +71,8 @@ def nearest_on_sphere(queries: DataFrame, entries: DataFrame, k: int, within: Se
         .withColumn("_cube", _cube(F.col("_level")) + F.col("_step"))
         .drop("_point", "_step")
     )
-    pairs = searched.join(leveled, [*within, "_level", "_cube"]).where("query_id <> id")
+    searched = dealt(searched)
+    pairs = searched.join(leveled.hint("merge") if groups else leveled, [*within, "_level", "_cube"]).where("query_id <> id")
     north, east = (F.pow(F.sin(F.radians(F.col(a) - F.col(b)) / 2), 2) for a, b in (("_lat", "latitude"), ("_lon", "longitude")))
     distance = north + F.cos(F.radians("_lat")) * F.cos(F.radians("latitude")) * east
     by_distance = Window.partitionBy("query_id").orderBy(distance, "id")

@@ -4,6 +4,7 @@ from statistics import median
 
 import pytest
 
+from starloom.operators import nearest
 from starloom.plans.listing_prices import comparable_prices
 
 SCHEMA = "id long, room_type string, accommodates long, latitude double, longitude double, price double"
@@ -36,3 +37,13 @@ def test_comparables_equal_a_comparison_of_all_pairs(spark, k):
     ] + [(9999, "rare", 1, 0.0, 0.0, 5.0)]
     found = comparable_prices(spark.createDataFrame(rows, SCHEMA), k).collect()
     assert sorted(map(tuple, found)) == sorted(brute_force(rows, k))
+
+
+def test_tasks_follow_the_number_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "QUERIES_TOGETHER", 5)
+    draw = random.Random(5)
+    rows = [(i, "a", 2, 47.5 + draw.gauss(0, 1e-3), -122.3 + draw.gauss(0, 1e-3), float(i)) for i in range(100)]
+    found = comparable_prices(spark.createDataFrame(rows, SCHEMA), 3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "21), REPARTITION_BY_NUM" in plan
+    assert sorted(map(tuple, found.collect())) == sorted(brute_force(rows, 3))
