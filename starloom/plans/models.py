@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans.registry import materialized_staging
 from starloom.plans.rental import clean_listings, read_listings
+from starloom.session import scratch_dir
 
 SEED = 20160104
 
@@ -68,16 +69,26 @@ def _with_capacity_code(rows: DataFrame) -> DataFrame:
 
 
 def train_fuel_model(staged: DataFrame, max_iter: int = 60) -> PipelineModel:
-    """Multinomial logistic regression from brand, model, kind and capacity to fuel."""
+    """Multinomial logistic regression from brand, model, kind and capacity to fuel.
+
+    Vehicles that agree in all of these are one training row with their number as its weight.
+    """
     labelled = _with_capacity_code(staged.where(fuel_known(staged)))
     label = StringIndexer(inputCol="FUEL", outputCol="label")
+    prepared = Pipeline(stages=[label, *_features(FUEL_CATEGORIES, FUEL_NUMBERS)]).fit(labelled)
+    held = scratch_dir(staged.sparkSession, "fuel-kinds")
+    kinds = labelled.groupBy("FUEL", *FUEL_CATEGORIES, *FUEL_NUMBERS).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    kinds.write.parquet(held)
+    kinds = staged.sparkSession.read.parquet(held)
+    n, squares = kinds.agg(F.sum("weight"), F.sum(F.col("weight") ** 2)).first()
+    # Weighted rows have a larger sample variance than single ones, by which the penalty is scaled.
+    penalty = 0.01 * (n - squares / n) / (n - 1) if n and squares < n * n else 0.01
     classifier = LogisticRegression(
-        maxIter=max_iter, regParam=0.01, elasticNetParam=0.0, family="multinomial"
+        maxIter=max_iter, regParam=penalty, elasticNetParam=0.0, family="multinomial", weightCol="weight"
     )
-    stages = [label, *_features(FUEL_CATEGORIES, FUEL_NUMBERS), classifier]
-    model = Pipeline(stages=stages).fit(labelled)
-    to_fuel = IndexToString(inputCol="prediction", outputCol="predicted_fuel", labels=model.stages[0].labels)
-    return PipelineModel(stages=[*model.stages[1:], to_fuel])
+    fitted = classifier.fit(prepared.transform(kinds))
+    to_fuel = IndexToString(inputCol="prediction", outputCol="predicted_fuel", labels=prepared.stages[0].labels)
+    return PipelineModel(stages=[*prepared.stages[1:], fitted, to_fuel])
 
 
 def predict_fuel(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -17,6 +17,23 @@ def test_fuel_imputation_fills_every_missing_fuel(spark, small_tables):
     assert out.where("predicted_fuel IS NULL OR predicted_fuel = ''").count() == 0
 
 
+def test_fuel_model_trains_once_on_equal_vehicles(spark, monkeypatch):
+    trained = []
+
+    class Recorded(models.LogisticRegression):
+        def fit(self, rows):
+            trained.append(rows.count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(models, "LogisticRegression", Recorded)
+    # Vehicles made up for the test: two kinds, one of them with a second fuel.
+    rows = [("A", "A1", "car", 1000.0, "petrol")] * 60 + [("B", "B1", "car", 2000.0, "diesel")] * 40 + [("B", "B1", "car", 2000.0, "gas")] * 10
+    staged = spark.createDataFrame(rows, "BRAND string, MODEL string, KIND string, CAPACITY double, FUEL string")
+    found = models.predict_fuel(models.train_fuel_model(staged), staged.drop("FUEL").distinct())
+    assert trained == [3]
+    assert {r.BRAND: r.predicted_fuel for r in found.collect()} == {"A": "petrol", "B": "diesel"}
+
+
 def test_price_model_learns_prices_that_follow_type_and_size(spark):
     # Listings made up for the test: an entire home costs 100 more, each guest 20.
     rows = [
