@@ -82,3 +82,11 @@ def test_alignment_without_tokens(spark, definitions):
     assert align_tokens(spark.createDataFrame([], schema), *definitions).count() == 0
     found = align_tokens(spark.createDataFrame([("x", None), (None, ""), ("y", "▁")], schema), *definitions).collect()
     assert {tuple(r) for r in found} == {(i, 0, 0, 0, 0, 0, 0, "") for i in ("x", None, "y")}
+
+
+def test_counts_are_fetched_for_a_few_texts_at_a_time(spark, definitions, monkeypatch):
+    monkeypatch.setattr(token_alignment, "TEXTS_LOOKED_UP", 3)
+    # Texts made up for the test.
+    rows = [(i, " ".join(["some", "words", "again", "日本"][: i % 5]) or None) for i in range(20)]
+    found = align_tokens(spark.createDataFrame(rows, "doc_id long, text string"), *definitions).collect()
+    assert Counter(map(tuple, found)) == Counter(brute_force(rows, definitions))
