@@ -111,7 +111,7 @@ def decode_zipped_csv(
     # Few archives may arrive in one input partition; spread them so each
     # decodes in its own task.
     rows = archives.select("path", "content")
-    return spread(rows).mapInPandas(decode, schema)
+    return spread(rows, in_turn=True).mapInPandas(decode, schema)
 
 
 def split_archive_records(
