@@ -22,6 +22,13 @@ def test_shared_passages_stay_in_one_document(spark):
     assert left == {1: shared, 2: f" {numbered('b', 9)}", 3: f"{numbered('c', 9)} "}
 
 
+def test_shared_passages_go_where_neighbouring_letters_agree_too(spark):
+    shared = numbered("shared", 60)
+    docs = corpus(spark, [(1, f"a {shared} x"), (2, f"b {shared} y"), (3, f"b {shared} z"), (4, f"c {shared} y")])
+    left = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert left == {1: f"a {shared} x", 2: "by", 3: "z", 4: "c"}
+
+
 def test_one_row_of_each_group_stays(spark):
     copied, changed, alone = numbered("w", 100), f"{numbered('w', 99)} other", numbered("alone", 50)
     rows = [(7, copied), (7, copied), (5, changed), (7, alone), (None, copied), (None, numbered("n", 40)), (None, numbered("n", 40)), (8, numbered("m", 40)), (8, numbered("m", 40))]
