@@ -17,6 +17,7 @@ from starloom.operators.conform import (
 )
 from starloom.operators.dimensions import calendar_dimension
 from starloom.operators.keys import lookup_date_key
+from starloom.operators.star import groups_in_one_long, pack_ids, unpack_ids
 from starloom.sources.tables import rebuild_table
 
 
@@ -93,3 +94,15 @@ def test_unpadded_text_date_match(spark):
     assert sorted(r.host_since for r in out.collect()) == ["2011-11-11", "2011-8-11"]
     ids = {r.host_since: r.host_since_id for r in out.collect()}
     assert ids["2011-11-11"] == (dt.date(2011, 11, 11) - dt.date(2008, 1, 1)).days + 1
+
+
+def test_ids_come_back_from_one_long(spark):
+    highest = {"a": 10, "b": 200_000, "c": 10_600, "d": 200_000, "e": 200_000, "f": 1}
+    groups = groups_in_one_long(highest)
+    assert [list(g) for g in groups] == [["a", "b", "c", "d"], ["e", "f"]]
+    rows = [tuple(highest.values()), (1,) * 6, (None,) * 6, (None, 5, None, 200_000, 7, None)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} long" for c in highest))
+    packed = pack_ids(df, groups)
+    assert packed.columns == ["_sl_ids_0", "_sl_ids_1"]
+    back = unpack_ids(packed, groups)
+    assert back.dtypes == df.dtypes and [tuple(r) for r in back.collect()] == rows
