@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from starloom.llm.packing import best_fit, pack, token_pieces
 from starloom.llm.perfect_hash import PerfectHash
 from starloom.llm.prefix_bpe import PrefixEncoder, encode_and_decode
+from starloom.llm.token_encoder import Remembered
 from starloom.llm.token_store import locate, read_ids, stored_keys, write_token_store
 from starloom.session import scratch_dir
 
@@ -118,3 +119,16 @@ def test_token_store_keeps_high_ids(spark, tokenizer_file):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     store = write_token_store(docs, tokenizer_file("byte_bpe_50k.json"), scratch_dir(spark, "test-wide"), end_id=70_000)
     assert {r.doc_id: r.ids[-1] for r in read_ids(store, stored_keys(spark, store)).collect()} == {1: 70_000, 2: 70_000}
+
+
+def test_remembered_results_are_computed_once_until_forgotten():
+    known, asked = Remembered(limit=2), []
+
+    def compute(keys):
+        asked.extend(keys)
+        return [key.upper() for key in keys]
+
+    assert known.fetch(["a", "b", "c"], compute) == ["A", "B", "C"]
+    assert known.fetch(["d", "b"], compute) == ["D", "B"] and asked == ["a", "b", "c", "d"]
+    known.fetch(["e"], compute)
+    assert known.fetch(["b", "a"], compute) == ["B", "A"] and asked == ["a", "b", "c", "d", "e", "a"]
