@@ -24,9 +24,9 @@ def test_shared_passages_stay_in_one_document(spark):
 
 def test_shared_passages_go_where_neighbouring_letters_agree_too(spark):
     shared = numbered("shared", 60)
-    docs = corpus(spark, [(1, f"a {shared} x"), (2, f"b {shared} y"), (3, f"b {shared} z"), (4, f"c {shared} y")])
-    left = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
-    assert left == {1: f"a {shared} x", 2: "by", 3: "z", 4: "c"}
+    rows = [(1, f"a {shared} x"), (1, f"a {shared} x"), (2, f"b {shared} y"), (3, f"b {shared} z"), (4, f"c {shared} y"), (4, f"c {shared} y")]
+    left = corpus_pipeline.without_repeats(spark, corpus(spark, rows), "").collect()
+    assert sorted((r.doc_id, r.text) for r in left) == [(1, rows[0][1]), (1, rows[0][1]), (2, "by"), (3, "z"), (4, "c"), (4, "c")]
 
 
 def test_one_row_of_each_group_stays(spark):
